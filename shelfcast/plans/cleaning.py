@@ -133,3 +133,77 @@ def oil_calendar_at(spark: SparkSession, root: str) -> DataFrame:
 
 def oil_step_fill_at(spark: SparkSession, root: str) -> DataFrame:
     return oil_step_fill(read_raw(spark, root, "oil"))
+
+
+# --- reference SQL (DuckDB dialect, raw tables as views) ---------------------
+# Each statement states what the cleaning job above returns, for comparison in tests.
+
+CLEAN_TRAIN_SQL = """
+SELECT DISTINCT id, date, store_nbr, family, sales, onpromotion FROM train
+WHERE id IS NOT NULL AND date IS NOT NULL AND store_nbr IS NOT NULL AND family IS NOT NULL
+  AND sales IS NOT NULL AND NOT isnan(sales) AND onpromotion IS NOT NULL
+"""
+
+CLEAN_TEST_SQL = r"""
+SELECT id,
+       CASE WHEN regexp_full_match(regexp_replace(date, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+            THEN try_strptime(regexp_replace(date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d')::DATE END AS date,
+       store_nbr, family, onpromotion
+FROM (SELECT DISTINCT id, date, store_nbr, family, onpromotion FROM test)
+"""
+
+CLEAN_STORES_SQL = r"""
+SELECT store_nbr,
+       regexp_replace(city, '^\s+|\s+$', '', 'g') AS city,
+       regexp_replace(state, '^\s+|\s+$', '', 'g') AS state,
+       regexp_replace(type, '^\s+|\s+$', '', 'g') AS type,
+       cluster
+FROM (SELECT DISTINCT store_nbr, city, state, type, cluster FROM stores)
+"""
+
+CLEAN_HOLIDAYS_SQL = r"""
+SELECT date,
+       regexp_replace(type, '^\s+|\s+$', '', 'g') AS type,
+       regexp_replace(locale, '^\s+|\s+$', '', 'g') AS locale,
+       regexp_replace(locale_name, '^\s+|\s+$', '', 'g') AS locale_name,
+       regexp_replace(description, '^\s+|\s+$', '', 'g') AS description,
+       coalesce(transferred, true) AS transferred
+FROM (SELECT DISTINCT date, type, locale, locale_name, description, transferred FROM holidays_events)
+"""
+
+CLEAN_TRANSACTIONS_SQL = "SELECT DISTINCT date, store_nbr, transactions FROM transactions"
+
+OIL_CALENDAR_SQL = """
+WITH o AS (SELECT DISTINCT date, dcoilwtico FROM oil),
+cal AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM o)
+SELECT cal.date, o.dcoilwtico::DOUBLE AS dcoilwtico FROM cal LEFT JOIN o USING (date)
+"""
+
+OIL_STEP_FILL_SQL = f"""
+WITH c AS ({OIL_CALENDAR_SQL})
+SELECT date, coalesce(
+    last_value(dcoilwtico IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    last_value(dcoilwtico IGNORE NULLS) OVER (ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)::DOUBLE AS dcoilwtico
+FROM c
+"""
+
+CLEAN_OIL_SQL = f"""
+WITH c AS ({OIL_CALENDAR_SQL}),
+k AS (
+  SELECT date, dcoilwtico AS v,
+    last_value(dcoilwtico IGNORE NULLS) OVER w_prev AS pv,
+    last_value(CASE WHEN dcoilwtico IS NOT NULL THEN date END IGNORE NULLS) OVER w_prev AS pd,
+    last_value(dcoilwtico IGNORE NULLS) OVER w_next AS nv,
+    last_value(CASE WHEN dcoilwtico IS NOT NULL THEN date END IGNORE NULLS) OVER w_next AS nd
+  FROM c
+  WINDOW w_prev AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_next AS (ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT date, (CASE
+    WHEN v IS NOT NULL THEN v
+    WHEN pv IS NOT NULL AND nv IS NOT NULL THEN pv + (nv - pv) * (date - pd) / (nd - pd)
+    WHEN pv IS NOT NULL THEN pv
+    ELSE nv END)::DOUBLE AS dcoilwtico
+FROM k
+"""

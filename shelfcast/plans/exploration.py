@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_name
-from shelfcast.functions.numeric import PROMO_BIN_LABELS, promo_bin_index, promo_bin_label
+from shelfcast.functions.numeric import promo_bin_index, promo_bin_label
 from shelfcast.operators import stats
 from shelfcast.operators.joins import flag_membership, join_small
-from shelfcast.plans.cleaning import clean_holidays, clean_stores, clean_train, oil_step_fill
+from shelfcast.plans.cleaning import (
+    CLEAN_HOLIDAYS_SQL,
+    CLEAN_STORES_SQL,
+    CLEAN_TRAIN_SQL,
+    OIL_STEP_FILL_SQL,
+    clean_holidays,
+    clean_stores,
+    clean_train,
+    oil_step_fill,
+)
 from shelfcast.sources.tables import read_raw
 
 
@@ -148,3 +157,74 @@ def daily_sales_oil_at(spark: SparkSession, root: str) -> DataFrame:
 
 def oil_correlation_at(spark: SparkSession, root: str) -> DataFrame:
     return oil_correlation(_train(spark, root), read_raw(spark, root, "oil"))
+
+
+# --- reference SQL (DuckDB dialect, raw tables as views) ---------------------
+
+EFFECTIVE_HOLIDAYS_SQL = f"""
+SELECT DISTINCT date FROM ({CLEAN_HOLIDAYS_SQL})
+WHERE NOT transferred AND type IS DISTINCT FROM 'Work Day'
+"""
+
+DAILY_TOTAL_SQL = f"SELECT date, sum(sales)::DOUBLE AS sales FROM ({CLEAN_TRAIN_SQL}) GROUP BY date"
+
+WEEKDAY_PROFILE_SQL = f"""
+SELECT dayname(date) AS day_name, (isodow(date) - 1)::INT AS day_index, avg(sales)::DOUBLE AS average_sales
+FROM ({CLEAN_TRAIN_SQL}) GROUP BY 1, 2 ORDER BY 2
+"""
+
+MONTH_PROFILE_SQL = f"""
+SELECT month(date)::INT AS month, avg(sales)::DOUBLE AS average_sales FROM ({CLEAN_TRAIN_SQL}) GROUP BY 1 ORDER BY 1
+"""
+
+PROMO_EFFECT_SQL = f"""
+WITH b AS (SELECT sales, CASE WHEN onpromotion < 0 THEN NULL WHEN onpromotion <= 0 THEN 0 WHEN onpromotion <= 5 THEN 1
+                              WHEN onpromotion <= 20 THEN 2 WHEN onpromotion <= 50 THEN 3 ELSE 4 END AS bin_order
+           FROM ({CLEAN_TRAIN_SQL}))
+SELECT ['0', '1-5', '6-20', '21-50', '50+'][bin_order + 1] AS promo_bin, bin_order::INT AS bin_order,
+       avg(sales)::DOUBLE AS average_sales
+FROM b WHERE bin_order IS NOT NULL GROUP BY bin_order ORDER BY bin_order
+"""
+
+_FLAGGED_DAILY_SQL = f"""
+SELECT d.date, d.sales, (h.date IS NOT NULL) AS is_holiday
+FROM ({DAILY_TOTAL_SQL}) d LEFT JOIN ({EFFECTIVE_HOLIDAYS_SQL}) h USING (date)
+"""
+
+HOLIDAY_EFFECT_SQL = f"""
+SELECT is_holiday, avg(sales)::DOUBLE AS mean_sales, quantile_cont(sales, 0.5)::DOUBLE AS median_sales,
+       count(*)::BIGINT AS day_count
+FROM ({_FLAGGED_DAILY_SQL}) GROUP BY is_holiday
+"""
+
+
+def _box_sql(source: str, by: str, value: str, count_name: str) -> str:
+    return f"""
+WITH d AS (SELECT {by} AS g, {value} AS v FROM ({source}) WHERE {by} IS NOT NULL AND {value} IS NOT NULL),
+q AS (SELECT g, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3,
+             count(*) AS n FROM d GROUP BY g)
+SELECT q.g AS {by}, q1::DOUBLE AS q1, median::DOUBLE AS median, q3::DOUBLE AS q3,
+       min(CASE WHEN v >= q1 - 1.5 * (q3 - q1) THEN v END)::DOUBLE AS whisker_low,
+       max(CASE WHEN v <= q3 + 1.5 * (q3 - q1) THEN v END)::DOUBLE AS whisker_high,
+       n::BIGINT AS {count_name}
+FROM q JOIN d USING (g) GROUP BY q.g, q1, median, q3, n
+"""
+
+
+HOLIDAY_BOX_SQL = _box_sql(_FLAGGED_DAILY_SQL, "is_holiday", "sales", "day_count")
+
+STORE_TYPE_BOX_SQL = _box_sql(
+    f"SELECT s.type, t.sales FROM ({CLEAN_TRAIN_SQL}) t LEFT JOIN ({CLEAN_STORES_SQL}) s USING (store_nbr)",
+    "type", "sales", "row_count",
+)
+
+DAILY_SALES_OIL_SQL = f"""
+SELECT d.date, d.sales, o.dcoilwtico FROM ({DAILY_TOTAL_SQL}) d LEFT JOIN ({OIL_STEP_FILL_SQL}) o USING (date)
+"""
+
+OIL_CORRELATION_SQL = f"""
+SELECT (CASE WHEN count(*) >= 2 AND stddev_samp(sales) > 0 AND stddev_samp(dcoilwtico) > 0
+             THEN covar_samp(sales, dcoilwtico) / (stddev_samp(sales) * stddev_samp(dcoilwtico)) END)::DOUBLE AS pearson_r,
+       count(*)::BIGINT AS pair_count
+FROM ({DAILY_SALES_OIL_SQL}) WHERE sales IS NOT NULL AND dcoilwtico IS NOT NULL
+"""

@@ -26,8 +26,18 @@ from shelfcast.functions.dates import CALENDAR_COLUMNS, add_calendar_features
 from shelfcast.operators.encoding import apply_label_codes, apply_scaler, fit_label_codes, fit_scaler
 from shelfcast.operators.joins import flag_membership, join_small
 from shelfcast.operators.windows import add_history_features, forward_fill, history_feature_names
-from shelfcast.plans.cleaning import clean_holidays, clean_oil, clean_stores, clean_test, clean_train
-from shelfcast.plans.exploration import effective_holidays
+from shelfcast.plans.cleaning import (
+    CLEAN_OIL_SQL,
+    CLEAN_STORES_SQL,
+    CLEAN_TEST_SQL,
+    CLEAN_TRAIN_SQL,
+    clean_holidays,
+    clean_oil,
+    clean_stores,
+    clean_test,
+    clean_train,
+)
+from shelfcast.plans.exploration import EFFECTIVE_HOLIDAYS_SQL, effective_holidays
 from shelfcast.session import cut_lineage
 from shelfcast.sources.tables import read_raw
 
@@ -249,3 +259,123 @@ def feature_matrix_at(spark: SparkSession, root: str) -> DataFrame:
 
 def family_vocabulary_at(spark: SparkSession, root: str) -> DataFrame:
     return family_vocabulary(clean_train(read_raw(spark, root, "train")), clean_test(read_raw(spark, root, "test")))
+
+
+# --- reference SQL (DuckDB dialect, raw tables as views) ---------------------
+
+def _calendar_sql(d: str = "date") -> str:
+    return f"""year({d})::INT AS year, month({d})::INT AS month, day({d})::INT AS day,
+    (isodow({d}) - 1)::INT AS dayofweek, weekofyear({d})::INT AS weekofyear,
+    (isodow({d}) >= 6)::INT AS is_weekend, (day({d}) = 1)::INT AS is_month_start,
+    ({d} = last_day({d}))::INT AS is_month_end"""
+
+
+CALENDAR_FEATURES_SQL = f"SELECT id, date, {_calendar_sql()} FROM ({CLEAN_TRAIN_SQL})"
+
+_SERIES_W = "PARTITION BY store_nbr, family ORDER BY date, id"
+
+
+def _history_sql(source: str, order: str = _SERIES_W, lags=LAGS, windows=WINDOWS) -> str:
+    cols = [f"lag(sales, {n}) OVER ({order}) AS sales_lag_{n}" for n in lags]
+    cols += [f"""CASE WHEN count(sales) OVER ({order} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) = {n}
+                 THEN avg(sales) OVER ({order} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) END AS sales_roll_mean_{n}"""
+             for n in windows]
+    return f"SELECT *, {', '.join(cols)} FROM ({source})"
+
+
+_SERIES_SQL = f"SELECT id, store_nbr, family, date, sales FROM ({CLEAN_TRAIN_SQL})"
+LAG_FEATURES_SQL = _history_sql(_SERIES_SQL, windows=())
+ROLLING_MEANS_SQL = _history_sql(_SERIES_SQL, lags=())
+HISTORY_FEATURES_SQL = f"""
+SELECT * FROM ({_history_sql(_SERIES_SQL)})
+WHERE sales_lag_7 IS NOT NULL AND sales_lag_14 IS NOT NULL AND sales_lag_28 IS NOT NULL
+  AND sales_roll_mean_7 IS NOT NULL AND sales_roll_mean_28 IS NOT NULL
+"""
+
+ENRICH_STORES_SQL = f"""
+SELECT t.id, t.date, t.store_nbr, t.family, t.sales, t.onpromotion, s.city, s.state, s.type, s.cluster
+FROM ({CLEAN_TRAIN_SQL}) t LEFT JOIN ({CLEAN_STORES_SQL}) s USING (store_nbr)
+"""
+
+HOLIDAY_FLAG_SQL = f"""
+SELECT t.id, t.date, (h.date IS NOT NULL)::INT AS is_holiday
+FROM ({CLEAN_TRAIN_SQL}) t LEFT JOIN ({EFFECTIVE_HOLIDAYS_SQL}) h USING (date)
+"""
+
+
+def _oil_lookup_sql(dates_source: str) -> str:
+    return f"""
+SELECT d.date, (last_value(o.dcoilwtico IGNORE NULLS) OVER (ORDER BY d.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE AS oil_price
+FROM (SELECT DISTINCT date FROM ({dates_source}) WHERE date IS NOT NULL) d LEFT JOIN ({CLEAN_OIL_SQL}) o USING (date)
+"""
+
+
+OIL_LOOKUP_SQL = _oil_lookup_sql(CLEAN_TRAIN_SQL)
+
+
+def _context_sql(rows_source: str, row_cols: str) -> str:
+    return f"""
+SELECT {row_cols}, {_calendar_sql("r.date")}, (h.date IS NOT NULL)::INT AS is_holiday, o.oil_price,
+       s.city, s.state, s.type, s.cluster
+FROM ({rows_source}) r
+LEFT JOIN ({CLEAN_STORES_SQL}) s USING (store_nbr)
+LEFT JOIN ({EFFECTIVE_HOLIDAYS_SQL}) h ON h.date = r.date
+LEFT JOIN ({_oil_lookup_sql(rows_source)}) o ON o.date = r.date
+"""
+
+
+_JOINED_SALES_SQL = _context_sql(CLEAN_TRAIN_SQL, "r.id, r.date, r.store_nbr, r.family, r.sales, r.onpromotion")
+_JOINED_TEST_SQL = _context_sql(CLEAN_TEST_SQL, "r.id, r.date, r.store_nbr, r.family, r.onpromotion")
+
+POST_JOIN_NULL_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL)::BIGINT AS null_count FROM ({_JOINED_SALES_SQL})"
+    for c in AUDIT_COLUMNS
+)
+
+FEATURE_ROWS_SQL = f"""
+SELECT * FROM ({_history_sql(_JOINED_SALES_SQL,
+                             "PARTITION BY store_nbr, family ORDER BY date, id, city NULLS FIRST, state NULLS FIRST, type NULLS FIRST, cluster NULLS FIRST")})
+WHERE sales_lag_7 IS NOT NULL AND sales_lag_14 IS NOT NULL AND sales_lag_28 IS NOT NULL
+  AND sales_roll_mean_7 IS NOT NULL AND sales_roll_mean_28 IS NOT NULL
+"""
+
+LABEL_CODES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, value, (row_number() OVER (ORDER BY value COLLATE "binary") - 1)::INT AS code FROM (
+        SELECT DISTINCT coalesce({c}::VARCHAR, 'nan') AS value FROM (
+            SELECT {c} FROM ({FEATURE_ROWS_SQL}) UNION ALL SELECT {c} FROM ({_JOINED_TEST_SQL})))"""
+    for c in CODED_COLUMNS
+)
+
+OIL_SCALER_STATS_SQL = f"""
+SELECT count(oil_price)::BIGINT AS n, avg(oil_price)::DOUBLE AS mean,
+       (CASE WHEN stddev_pop(oil_price) = 0 THEN 1.0 ELSE stddev_pop(oil_price) END)::DOUBLE AS std
+FROM ({FEATURE_ROWS_SQL})
+"""
+
+
+def _coded_sql(source: str, cols: str) -> str:
+    enc = ", ".join(
+        f"(SELECT code FROM ({LABEL_CODES_SQL}) k WHERE k.column_name = '{c}' AND k.value = coalesce(x.{c}::VARCHAR, 'nan')) AS {c}_enc"
+        for c in CODED_COLUMNS
+    )
+    return f"""
+WITH st AS ({OIL_SCALER_STATS_SQL})
+SELECT {cols}, {enc}, ((x.oil_price - st.mean) / st.std)::DOUBLE AS oil_price_scaled
+FROM ({source}) x, st
+"""
+
+
+FEATURE_TABLE_BUILD_SQL = _coded_sql(FEATURE_ROWS_SQL, ", ".join(f"x.{c}" for c in TRAIN_FEATURE_ORDER[:25]))
+TEST_FEATURE_BUILD_SQL = _coded_sql(_JOINED_TEST_SQL, ", ".join(f"x.{c}" for c in TEST_FEATURE_ORDER[:19]))
+
+FEATURE_MATRIX_SQL = f"""
+SELECT id, date, {", ".join(f"{c}::DOUBLE AS {c}" for c in FEATURE_COLUMNS)}, ln(1 + sales)::DOUBLE AS label
+FROM ({FEATURE_TABLE_BUILD_SQL})
+"""
+
+FAMILY_VOCABULARY_SQL = f"""
+SELECT family, bool_or(src = 'train') AS in_train, bool_or(src = 'test') AS in_test FROM (
+    SELECT family, 'train' AS src FROM ({CLEAN_TRAIN_SQL})
+    UNION ALL SELECT family, 'test' AS src FROM ({CLEAN_TEST_SQL}))
+WHERE family IS NOT NULL GROUP BY family
+"""

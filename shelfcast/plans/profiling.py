@@ -86,3 +86,78 @@ def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
 def preview_train_at(spark: SparkSession, root: str) -> DataFrame:
     """The first five raw sales rows by date, store, family and id."""
     return preview(read_raw(spark, root, "train"), ["date", "store_nbr", "family", "id"])
+
+
+# --- reference SQL (DuckDB dialect, raw tables as views) ---------------------
+
+_PROFILED_COLUMNS = {
+    "train": ("id", "date", "store_nbr", "family", "sales", "onpromotion"),
+    "stores": ("store_nbr", "city", "state", "type", "cluster"),
+    "oil": ("date", "dcoilwtico"),
+    "holidays_events": ("date", "type", "locale", "locale_name", "description", "transferred"),
+    "transactions": ("date", "store_nbr", "transactions"),
+}
+_NUMERIC_COLUMNS = {
+    "train": ("id", "store_nbr", "sales", "onpromotion"),
+    "stores": ("store_nbr", "cluster"),
+    "oil": ("dcoilwtico",),
+    "transactions": ("store_nbr", "transactions"),
+}
+_TEXT_COLUMNS = {
+    "train": ("family",),
+    "stores": ("city", "state", "type"),
+    "holidays_events": ("type", "locale", "locale_name", "description"),
+}
+
+DUPLICATE_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, ((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS duplicate_rows"
+    for t in _PROFILED_COLUMNS
+)
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count_if({c} IS NULL)::BIGINT AS null_count FROM {t}"
+    for t, cols in _PROFILED_COLUMNS.items() for c in cols
+)
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count({c})::BIGINT AS count, avg({c})::DOUBLE AS mean,
+    stddev_samp({c})::DOUBLE AS std, min({c})::DOUBLE AS min, quantile_cont({c}, 0.25)::DOUBLE AS p25,
+    quantile_cont({c}, 0.5)::DOUBLE AS p50, quantile_cont({c}, 0.75)::DOUBLE AS p75, max({c})::DOUBLE AS max FROM {t}"""
+    for t, cols in _NUMERIC_COLUMNS.items() for c in cols
+)
+
+DESCRIBE_TEXT_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (WITH f AS (SELECT {c} AS value, count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY 1)
+    SELECT '{t}' AS table_name, '{c}' AS column_name, sum(n)::BIGINT AS count, count(*)::BIGINT AS "unique",
+    arg_min(value, (-n, value)) AS top, max(n)::BIGINT AS freq FROM f)"""
+    for t, cols in _TEXT_COLUMNS.items() for c in cols
+)
+
+VALUE_COUNTS_SQL = """
+SELECT 'family' AS column_name, family AS value, count(*)::BIGINT AS count FROM train WHERE family IS NOT NULL GROUP BY family
+UNION ALL
+SELECT 'type' AS column_name, type AS value, count(*)::BIGINT AS count FROM holidays_events WHERE type IS NOT NULL GROUP BY type
+"""
+
+
+def _histogram_sql(expr: str, table: str, bins: int) -> str:
+    return f"""
+WITH v AS (SELECT ({expr})::DOUBLE AS v FROM {table} WHERE ({expr}) IS NOT NULL),
+r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM v),
+b AS (SELECT least(floor((v - lo) / ((hi - lo) / {bins}))::INT, {bins - 1}) AS bin FROM v, r),
+g AS (SELECT range::INT AS bin FROM range({bins}))
+SELECT g.bin, (lo + g.bin * (hi - lo) / {bins})::DOUBLE AS lower, (lo + (g.bin + 1) * (hi - lo) / {bins})::DOUBLE AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin)::BIGINT AS count
+FROM g, r ORDER BY g.bin
+"""
+
+
+TRANSACTIONS_HISTOGRAM_SQL = _histogram_sql("transactions", "transactions", 10)
+LOG_SALES_HISTOGRAM_SQL = _histogram_sql("ln(1 + sales)", "train", 40)
+
+PREVIEW_TRAIN_SQL = """
+SELECT (row_number() OVER (ORDER BY date NULLS LAST, store_nbr NULLS LAST, family NULLS LAST, id NULLS LAST))::INT AS position,
+       id, date, store_nbr, family, sales, onpromotion
+FROM (SELECT * FROM train ORDER BY date NULLS LAST, store_nbr NULLS LAST, family NULLS LAST, id NULLS LAST LIMIT 5)
+"""
