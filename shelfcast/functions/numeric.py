@@ -41,5 +41,13 @@ def promo_bin_index(col: Column | str) -> Column:
 
 
 def promo_bin_label(index: Column | str) -> Column:
-    """Label of a promotion bin index."""
-    return F.element_at(F.array(*[F.lit(x) for x in PROMO_BIN_LABELS]), _c(index) + 1)
+    """Label of a promotion bin index; null index gives null.
+
+    A CASE chain rather than an array lookup: after branch folding, Spark
+    resolved ``element_at(labels, NULL + 1)`` to the last label.
+    """
+    i = _c(index)
+    expr = F.when(i == 0, F.lit(PROMO_BIN_LABELS[0]))
+    for k, label in enumerate(PROMO_BIN_LABELS[1:], start=1):
+        expr = expr.when(i == k, F.lit(label))
+    return expr

@@ -45,11 +45,9 @@ def effective_holidays(holidays: DataFrame) -> DataFrame:
 
 def weekday_profile(train: DataFrame) -> DataFrame:
     """Mean row-level sales per weekday, Monday (0) to Sunday (6)."""
+    # 2024-01-01 was a Monday: adding the weekday index gives a date with that day's name.
     out = train.groupBy(F.weekday("date").alias("day_index")).agg(F.avg("sales").cast("double").alias("average_sales"))
-    names = F.element_at(F.array(*[F.lit(x) for x in
-                                   ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")]),
-                         F.col("day_index") + 1)
-    return out.select(names.alias("day_name"), F.col("day_index").cast("int"), "average_sales").orderBy("day_index")
+    return out.select(day_name(F.date_add(F.lit("2024-01-01").cast("date"), F.col("day_index"))).alias("day_name"), F.col("day_index").cast("int"), "average_sales").orderBy("day_index")
 
 
 def month_profile(train: DataFrame) -> DataFrame:
