@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from shelfcast.functions.text import strip_whitespace
 
@@ -20,8 +21,20 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
 
 
 def drop_null_rows(df: DataFrame) -> DataFrame:
-    """Drop rows holding a null (or NaN) in any column."""
-    return df.dropna(how="any")
+    """Drop rows holding a null (or NaN) in any column.
+
+    Written as one ``IsNotNull`` predicate per column (plus a NaN test on
+    floating columns) so the null checks reach the Parquet scan as pushed
+    filters; ``dropna`` compiles to a predicate the scan cannot use.
+    """
+    cond = None
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        term = c.isNotNull()
+        if isinstance(f.dataType, (DoubleType, FloatType)):
+            term = term & ~F.isnan(c)
+        cond = term if cond is None else cond & term
+    return df if cond is None else df.where(cond)
 
 
 def strip_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
