@@ -15,6 +15,7 @@ RocksDB state store provider for large inputs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def daily_total_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
     ``file_pattern`` restricts the files read (a glob on file names).
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS["train"])
+    reader = spark.readStream.schema(RAW_SCHEMAS["train"]).option("recursiveFileLookup", "true")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
@@ -59,7 +60,11 @@ def run_daily_total(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 
 def read_daily_total(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("date", "sales")
+    """The latest published totals; empty before the first file has arrived."""
+    try:
+        return spark.read.parquet(sink).select("date", "sales")
+    except AnalysisException:
+        return spark.createDataFrame([], "date date, sales double")
 
 
 def streaming_daily_total_at(spark: SparkSession, root: str) -> DataFrame:
