@@ -24,10 +24,17 @@ def join_small(
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``small`` to ``fact``; broadcast it when its row count is within the limit."""
-    n = small.count()
-    side = F.broadcast(small) if n <= max_broadcast_rows else small
-    return fact.join(side, on=on, how=how)
+    """Join ``small`` to ``fact``; broadcast it when its row count is within the limit.
+
+    The side is cached while it is counted, so the count and the broadcast
+    compute it once; a side over the limit is released and joined by shuffle.
+    """
+    cached = small.cache()
+    n = cached.count()
+    if n <= max_broadcast_rows:
+        return fact.join(F.broadcast(cached), on=on, how=how)
+    cached.unpersist()
+    return fact.join(small, on=on, how=how)
 
 
 def flag_membership(df: DataFrame, keys: DataFrame, on: str, out: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
