@@ -122,15 +122,23 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def _typed_from_csv(df: DataFrame, schema: StructType) -> DataFrame:
-    """Map null tokens to null and cast by name; columns the schema lacks pass through."""
+# Tables whose text is read leniently: unreadable values become null instead of failing.
+LENIENT_TABLES = ("test",)
+
+
+def _typed_from_csv(df: DataFrame, schema: StructType, lenient: bool = False) -> DataFrame:
+    """Map null tokens to null and cast by name; columns the schema lacks pass through.
+
+    Casts are strict (bad text fails the job under ANSI mode) unless
+    ``lenient``, where bad text becomes null.
+    """
     cols = []
     for c in df.columns:
         raw = F.col(f"`{c}`")
         cleaned = F.when(F.trim(raw).isin(*CSV_NULL_TOKENS), None).otherwise(raw)
-        if c in schema.fieldNames():
+        if c in schema.fieldNames() and not isinstance(schema[c].dataType, StringType):
             target = schema[c].dataType
-            cols.append(cleaned.cast(target).alias(c) if not isinstance(target, StringType) else cleaned.alias(c))
+            cols.append((cleaned.try_cast(target) if lenient else cleaned.cast(target)).alias(c))
         else:
             cols.append(cleaned.alias(c))
     return df.select(*cols)
@@ -142,7 +150,7 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") ->
     if fmt == "parquet":
         return spark.read.parquet(path)
     df = normalize_columns(spark.read.option("header", True).csv(path))
-    return _typed_from_csv(df, RAW_SCHEMAS[name])
+    return _typed_from_csv(df, RAW_SCHEMAS[name], lenient=name in LENIENT_TABLES)
 
 
 def read_all(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAMES, fmt: str = "parquet") -> dict[str, DataFrame]:
