@@ -45,19 +45,88 @@ def rolling_mean_columns(keys: Sequence[str], order: Sequence[str], value: str,
 def add_history_features(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence,
     value: str,
     lags: Iterable[int] = (7, 14, 28),
     windows: Iterable[int] = (7, 28),
+    max_series_rows: int | None = None,
+    size_probe: DataFrame | None = None,
 ) -> DataFrame:
     """Lags and trailing means in one pass.
 
     All columns share one window partitioning and ordering, so Spark plans a
     single shuffle and sort of the fact table for all of them.
+
+    With ``max_series_rows``, series longer than that are first found by a
+    grouped count over ``size_probe`` (default ``df``; any frame with the same
+    keys and roughly the same rows per series, such as the raw table) and
+    computed by ``_split_history``, so no task holds more than about
+    ``max_series_rows`` rows of one series.  Both paths give identical rows.
     """
+    lags, windows = tuple(lags), tuple(windows)
+    if not max_series_rows or not keys:
+        return _one_pass_history(df, keys, order, value, lags, windows)
+    probe = (size_probe if size_probe is not None else df).select(*keys)
+    sizes = probe.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    # At most (rows / max_series_rows) series can exceed the limit, so this list is small by construction.
+    hot = sizes.where(F.col("__rows") > max_series_rows).select(*keys).cache()
+    if hot.count() == 0:
+        hot.unpersist()
+        return _one_pass_history(df, keys, order, value, lags, windows)
+    tagged = df.join(F.broadcast(hot.withColumn("__hot", F.lit(True))), on=list(keys), how="left")
+    normal = tagged.where(F.col("__hot").isNull()).select(*df.columns)
+    heavy = tagged.where(F.col("__hot").isNotNull()).select(*df.columns)
+    return _one_pass_history(normal, keys, order, value, lags, windows).unionByName(
+        _split_history(heavy, keys, order, value, lags, windows, max_series_rows))
+
+
+def _one_pass_history(df, keys, order, value, lags, windows) -> DataFrame:
     return df.select("*", *lag_columns(keys, order, value, lags), *rolling_mean_columns(keys, order, value, windows))
 
 
+def _split_history(df: DataFrame, keys, order, value, lags, windows, chunk: int) -> DataFrame:
+    """History features of very long series, computed in bounded chunks.
+
+    1. Range-partition the rows on (keys, order) so a long series spans many
+       partitions, sort within them, and number rows with
+       ``monotonically_increasing_id`` (partition id in the high bits, row
+       index in the low 33).  The result is checkpointed so the numbering is
+       fixed before it is used twice.
+    2. A grouped count per (partition, series) and a running sum over the
+       partitions of each series give every row its exact position in its
+       series (a small table: at most one row per partition and series piece).
+    3. Rows are cut into chunks of ``chunk`` positions; the last ``halo`` rows
+       of each chunk are copied into the next one, so every row sees the rows
+       its lags and means need.  Windows then run per (series, chunk), and the
+       copies are dropped.
+    """
+    from shelfcast.session import cut_lineage
+
+    halo = max([*lags, *windows, 1])
+    chunk = max(chunk, halo)
+    sort_cols = [*[F.col(k) for k in keys], *[F.col(c) if isinstance(c, str) else c for c in order]]
+    total = df.count()
+    parts = max(1, -(-total // chunk))
+    ranged = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = cut_lineage(ranged.withColumn("__mid", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("__pid", F.shiftright("__mid", 33)).withColumn(
+        "__loc", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    pieces = ranged.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__cnt"), F.min("__loc").alias("__first"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("__off", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
+    # Pieces number at most partitions + series, both bounded by total rows / chunk.
+    placed = ranged.join(F.broadcast(pieces.select("__pid", *keys, "__off", "__first")), on=["__pid", *keys])
+    placed = placed.withColumn("__gp", F.col("__off") + F.col("__loc") - F.col("__first"))
+    placed = placed.withColumn("__chunk", F.floor(F.col("__gp") / chunk))
+    body = placed.withColumn("__copy", F.lit(False))
+    copies = placed.where(F.col("__gp") % chunk >= chunk - halo) \
+        .withColumn("__chunk", F.col("__chunk") + 1).withColumn("__copy", F.lit(True))
+    both = body.unionByName(copies)
+    hist = _one_pass_history(both, [*keys, "__chunk"], ["__gp"], value, lags, windows)
+    helper = ["__mid", "__pid", "__loc", "__off", "__first", "__gp", "__chunk", "__copy"]
+    return hist.where(~F.col("__copy")).drop(*helper).select(*df.columns, *history_feature_names(value, lags, windows))
+
+
 def history_feature_names(value: str, lags: Iterable[int] = (7, 14, 28), windows: Iterable[int] = (7, 28)) -> list[str]:
     return [lag_name(value, n) for n in lags] + [rolling_name(value, n) for n in windows]
 

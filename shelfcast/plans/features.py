@@ -48,6 +48,8 @@ WINDOWS = (7, 28)
 HISTORY_COLUMNS = tuple(history_feature_names("sales", LAGS, WINDOWS))
 STORE_COLUMNS = ("city", "state", "type", "cluster")
 CODED_COLUMNS = ("family", "type", "city", "state")
+# Series longer than this are windowed in chunks rather than in one task.
+MAX_SERIES_ROWS = 2_000_000
 
 # The 22 model inputs, in model order.
 FEATURE_COLUMNS = (
@@ -76,11 +78,16 @@ class CleanInputs:
     stores: DataFrame
     oil: DataFrame
     holidays: DataFrame
+    # Cheap stand-in for the sales rows when measuring series lengths (the raw
+    # table avoids recomputing the de-duplication); ``train`` when absent.
+    series_probe: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "CleanInputs":
+        raw_train = read_raw(spark, root, "train")
         return cls(
-            train=clean_train(read_raw(spark, root, "train")),
+            series_probe=raw_train.where(F.col("store_nbr").isNotNull() & F.col("family").isNotNull()),
+            train=clean_train(raw_train),
             test=clean_test(read_raw(spark, root, "test")),
             stores=clean_stores(read_raw(spark, root, "stores")),
             oil=clean_oil(read_raw(spark, root, "oil")),
@@ -118,10 +125,16 @@ def series_order() -> list:
     return [*SERIES_ORDER, *[F.col(c).asc_nulls_first() for c in STORE_COLUMNS]]
 
 
-def history_rows(inputs: CleanInputs) -> DataFrame:
-    """Joined sales rows with lags and trailing means, warm-up rows removed."""
+def history_rows(inputs: CleanInputs, max_series_rows: int | None = MAX_SERIES_ROWS) -> DataFrame:
+    """Joined sales rows with lags and trailing means, warm-up rows removed.
+
+    Series longer than ``max_series_rows`` are split into bounded chunks (see
+    ``add_history_features``); the result is the same either way.
+    """
     joined = joined_sales_rows(inputs)
-    hist = add_history_features(joined, SERIES_KEYS, series_order(), "sales", LAGS, WINDOWS)
+    probe = inputs.series_probe if inputs.series_probe is not None else inputs.train
+    hist = add_history_features(joined, SERIES_KEYS, series_order(), "sales", LAGS, WINDOWS,
+                                max_series_rows=max_series_rows, size_probe=probe)
     return hist.dropna(subset=list(HISTORY_COLUMNS))
 
 

@@ -207,3 +207,17 @@ def test_rmsle_value_and_failures(spark):
     with pytest.raises(Exception, match="empty input"):
         df.where("a < 0").agg(rmsle("a", "p")).collect()
     assert math.isfinite(df.agg(rmsle("a", "p")).collect()[0][0])
+
+
+def test_long_series_split_matches_single_pass(spark, data_dir):
+    # Treat every series as long (chunks of 40 rows) and compare with the one-task-per-series result.
+    from shelfcast.plans.features import CleanInputs, history_rows
+
+    inputs = CleanInputs.read(spark, f"{data_dir}/sf0.001")
+    single = history_rows(inputs, max_series_rows=None)
+    split = history_rows(inputs, max_series_rows=40)
+    cols = single.columns
+    assert split.columns == cols
+    a = sorted(tuple(r) for r in single.collect())
+    b = sorted(tuple(r) for r in split.collect())
+    assert len(a) == len(b) and a == b
