@@ -164,18 +164,21 @@ def string_columns(df: DataFrame) -> list[str]:
 
 
 def describe_numeric(df: DataFrame, table_name: str, exact: bool = True) -> DataFrame | None:
-    """count, mean, sample std, min, quartiles, max per numeric column; one aggregate pass.
+    """count, mean, sample std, min, quartiles, max per numeric column.
 
-    With ``exact=False`` quartiles come from a quantile sketch and an
-    ``approx_distinct`` column (HyperLogLog++) is added.
+    Exact quartiles come from ``exact_quantiles`` (a few aggregate passes, never
+    holding a column's distinct values); the other statistics from one
+    aggregate.  With ``exact=False`` quartiles come from a quantile sketch and
+    an ``approx_distinct`` column (HyperLogLog++) is added.
     """
     cols = numeric_columns(df)
     if not cols:
         return None
+    exact_q = exact_quantiles(df, cols, QUARTILES) if exact else {}
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`").cast("double")
-        q = (F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES])) if exact
+        q = (F.array(*[F.lit(exact_q[(c, p)]).cast("double") for p in QUARTILES]) if exact
              else F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), APPROX_ACCURACY))
         fields = [
             F.lit(c).alias("column_name"),
@@ -232,3 +235,112 @@ def describe_text(df: DataFrame, table_name: str) -> DataFrame | None:
         F.col("mode.value").alias("top"),
         (-F.col("mode.neg")).cast("bigint").alias("freq"),
     )
+
+
+# --- exact quantiles without holding a column's distinct values ------------
+
+# A band of candidate values this small is gathered and ranked directly.
+BAND_LIMIT = 50_000
+
+
+def _in_band(v: Column, lo, hi) -> Column:
+    cond = v.isNotNull()
+    if lo is not None:
+        cond = cond & (v >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (v <= F.lit(hi))
+    return cond
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES,
+                    band_limit: int = BAND_LIMIT, accuracy: int = APPROX_ACCURACY, max_rounds: int = 12) -> dict:
+    """Exact quantiles (linear interpolation at p*(n-1)) of each column, by distributed selection.
+
+    For every needed 0-based rank k, a value band [lo, hi] known to hold the
+    k-th value is narrowed round by round: one aggregate counts the values
+    below the band and inside it, a quantile sketch restricted to the band
+    brackets the target, and once a band holds at most ``band_limit`` values
+    they are gathered and the k-th is read off.  Every pass is a single
+    aggregate over the column, and nothing larger than ``band_limit`` values
+    reaches the driver, however many distinct values the column has.
+
+    Returns {(column, p): value or None when the column has no values}.
+    """
+    cols = list(cols)
+    vals = {c: F.col(f"`{c}`").cast("double") for c in cols}
+    counts = df.agg(*[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(cols)]).collect()[0]
+    n = {c: int(counts[f"n{i}"]) for i, c in enumerate(cols)}
+    ranks: dict[tuple[str, int], float | None] = {}
+    for c in cols:
+        for p in probs:
+            if n[c] == 0:
+                continue
+            h = p * (n[c] - 1)
+            k0 = int(h // 1)
+            ranks[(c, k0)] = None
+            ranks[(c, min(k0 + 1, n[c] - 1))] = None
+    bands = {t: (None, None) for t in ranks}
+    margin = {t: 3.0 / accuracy for t in ranks}
+    for _ in range(max_rounds):
+        pending = [t for t in ranks if ranks[t] is None]
+        if not pending:
+            break
+        aggs = []
+        for i, (c, k) in enumerate(pending):
+            lo, hi = bands[(c, k)]
+            v = vals[c]
+            below = F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0)
+            aggs += [below.alias(f"b{i}"), F.count_if(_in_band(v, lo, hi)).alias(f"m{i}")]
+        row = df.agg(*aggs).collect()[0]
+        small, large = [], []
+        for i, t in enumerate(pending):
+            below, m = int(row[f"b{i}"]), int(row[f"m{i}"])
+            lo, hi = bands[t]
+            if lo is not None and lo == hi and below <= t[1] < below + m:
+                ranks[t] = float(lo)  # the band is one repeated value that holds the rank
+            elif m <= band_limit or _ == max_rounds - 1:
+                small.append((t, below, m))
+            else:
+                large.append((t, below, m))
+        if small:
+            picks = df.agg(*[
+                F.array_sort(F.collect_list(F.when(_in_band(vals[c], *bands[(c, k)]), vals[c]))).alias(f"s{i}")
+                for i, ((c, k), _, _) in enumerate(small)
+            ]).collect()[0]
+            for i, ((c, k), below, m) in enumerate(small):
+                ranks[(c, k)] = float(picks[f"s{i}"][k - below])
+        if large:
+            sketch_aggs = []
+            for i, ((c, k), below, m) in enumerate(large):
+                q = (k - below) / m
+                e = margin[(c, k)]
+                lo_q, hi_q = max(0.0, q - e), min(1.0, q + e)
+                band_vals = F.when(_in_band(vals[c], *bands[(c, k)]), vals[c])
+                sketch_aggs.append(F.percentile_approx(band_vals, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias(f"q{i}"))
+            brackets = df.agg(*sketch_aggs).collect()[0]
+            for i, ((c, k), below, m) in enumerate(large):
+                new_lo, new_hi = brackets[f"q{i}"]
+                bands[(c, k)] = (new_lo, new_hi)
+        # Verify every narrowed band still holds its rank; otherwise widen it and retry.
+        if large:
+            checks = []
+            for i, ((c, k), _, _) in enumerate(large):
+                lo, hi = bands[(c, k)]
+                checks += [F.count_if(vals[c] < F.lit(lo)).alias(f"l{i}"), F.count_if(vals[c] <= F.lit(hi)).alias(f"h{i}")]
+            ok = df.agg(*checks).collect()[0]
+            for i, ((c, k), below, m) in enumerate(large):
+                if not (ok[f"l{i}"] <= k < ok[f"h{i}"]):
+                    bands[(c, k)] = (None, None)
+                    margin[(c, k)] *= 4
+    out = {}
+    for c in cols:
+        for p in probs:
+            if n[c] == 0:
+                out[(c, p)] = None
+                continue
+            h = p * (n[c] - 1)
+            k0 = int(h // 1)
+            k1 = min(k0 + 1, n[c] - 1)
+            v0, v1 = ranks[(c, k0)], ranks[(c, k1)]
+            out[(c, p)] = v0 + (h - k0) * (v1 - v0)
+    return out

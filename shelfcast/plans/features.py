@@ -209,22 +209,24 @@ def calendar_features_at(spark: SparkSession, root: str) -> DataFrame:
     return add_calendar_features(train.select("id", "date"))
 
 
-def _series_only(spark: SparkSession, root: str) -> DataFrame:
-    train = clean_train(read_raw(spark, root, "train")).select("id", *SERIES_KEYS, "date", "sales")
-    return train
+def _series_history(spark: SparkSession, root: str, lags=LAGS, windows=WINDOWS) -> DataFrame:
+    """History columns over clean sales rows only, with long series split into chunks."""
+    raw = read_raw(spark, root, "train")
+    train = clean_train(raw).select("id", *SERIES_KEYS, "date", "sales")
+    return add_history_features(train, SERIES_KEYS, SERIES_ORDER, "sales", lags, windows,
+                                max_series_rows=MAX_SERIES_ROWS, size_probe=raw)
 
 
 def lag_features_at(spark: SparkSession, root: str) -> DataFrame:
-    return add_history_features(_series_only(spark, root), SERIES_KEYS, SERIES_ORDER, "sales", LAGS, ())
+    return _series_history(spark, root, LAGS, ())
 
 
 def rolling_means_at(spark: SparkSession, root: str) -> DataFrame:
-    return add_history_features(_series_only(spark, root), SERIES_KEYS, SERIES_ORDER, "sales", (), WINDOWS)
+    return _series_history(spark, root, (), WINDOWS)
 
 
 def history_features_at(spark: SparkSession, root: str) -> DataFrame:
-    hist = add_history_features(_series_only(spark, root), SERIES_KEYS, SERIES_ORDER, "sales", LAGS, WINDOWS)
-    return hist.dropna(subset=list(HISTORY_COLUMNS))
+    return _series_history(spark, root).dropna(subset=list(HISTORY_COLUMNS))
 
 
 def enrich_stores_at(spark: SparkSession, root: str) -> DataFrame:

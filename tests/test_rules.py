@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,3 +222,15 @@ def test_long_series_split_matches_single_pass(spark, data_dir):
     a = sorted(tuple(r) for r in single.collect())
     b = sorted(tuple(r) for r in split.collect())
     assert len(a) == len(b) and a == b
+
+
+def test_exact_quantiles_by_selection_match_sorting(spark):
+    # Many distinct values, heavy ties and nulls; a tiny band limit forces several narrowing rounds.
+    rng = np.random.default_rng(5)
+    vals = list(rng.normal(size=3000)) + [0.0] * 2500 + [None] * 50
+    df = spark.createDataFrame([(float(v) if v is not None else None, float(i % 7)) for i, v in enumerate(vals)],
+                               "x double, y double")
+    got = stats.exact_quantiles(df, ["x", "y"], (0.25, 0.5, 0.75), band_limit=100, accuracy=50)
+    for c, data in (("x", [v for v in vals if v is not None]), ("y", [float(i % 7) for i in range(len(vals))])):
+        for p in (0.25, 0.5, 0.75):
+            assert got[(c, p)] == pytest.approx(float(np.quantile(np.array(data), p)), abs=1e-12)
