@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, LongType, NumericType, StringType, StructField, StructType
 
 from shelfcast.operators.joins import join_small
 
@@ -30,22 +30,47 @@ def quartile_column(value: str, exact: bool = True) -> Column:
     return F.percentile_approx(F.col(value), probs, APPROX_ACCURACY)
 
 
+# Box statistics by selection are used up to this many groups (one filtered column per group).
+MAX_SELECTION_GROUPS = 64
+
+
 def box_stats(df: DataFrame, by: str, value: str, count_name: str = "row_count", exact: bool = True) -> DataFrame:
     """Quartiles and 1.5-IQR whiskers of ``value`` per ``by`` group.
 
-    Pass 1 aggregates quartiles and counts; pass 2 joins that one row per group
-    back and takes the extreme values inside the fences.  Rows with a null
-    group or value are left out.
+    Pass 1 finds quartiles and counts per group; pass 2 joins that one row per
+    group back and takes the extreme values inside the fences.  Rows with a null
+    group or value are left out.  Exact quartiles of a few groups (store
+    types, holiday flag) come from ``exact_quantiles`` over one filtered
+    column per group, so no task holds a group's distinct values; many groups
+    fall back to Spark's ``percentile``.
     """
     data = df.select(by, value).where(F.col(by).isNotNull() & F.col(value).isNotNull())
-    q = data.groupBy(by).agg(quartile_column(value, exact).alias("_q"), F.count(F.lit(1)).alias(count_name))
-    q = q.select(
-        by,
-        F.col("_q")[0].cast("double").alias("q1"),
-        F.col("_q")[1].cast("double").alias("median"),
-        F.col("_q")[2].cast("double").alias("q3"),
-        count_name,
-    )
+    spark = df.sparkSession
+    groups = None
+    if exact:
+        distinct = data.select(by).distinct().limit(MAX_SELECTION_GROUPS + 1).collect()
+        if len(distinct) <= MAX_SELECTION_GROUPS:
+            groups = [r[0] for r in distinct]
+    if groups is not None:
+        counts = {r[0]: r[1] for r in data.groupBy(by).agg(F.count(F.lit(1))).collect()}
+        names = [f"g{i}" for i in range(len(groups))]
+        wide = data.select(*[F.when(F.col(by) == F.lit(g), F.col(value)).alias(n) for g, n in zip(groups, names)])
+        qs = exact_quantiles(wide, names, QUARTILES)
+        field = data.schema[by]
+        rows = [(g, qs[(n, 0.25)], qs[(n, 0.5)], qs[(n, 0.75)], counts[g]) for g, n in zip(groups, names)]
+        schema = StructType([StructField(by, field.dataType), StructField("q1", DoubleType()),
+                             StructField("median", DoubleType()), StructField("q3", DoubleType()),
+                             StructField(count_name, LongType())])
+        q = spark.createDataFrame(rows, schema)
+    else:
+        q = data.groupBy(by).agg(quartile_column(value, exact).alias("_q"), F.count(F.lit(1)).alias(count_name))
+        q = q.select(
+            by,
+            F.col("_q")[0].cast("double").alias("q1"),
+            F.col("_q")[1].cast("double").alias("median"),
+            F.col("_q")[2].cast("double").alias("q3"),
+            count_name,
+        )
     q = q.cache()
     fenced = join_small(data, q.select(by, "q1", "q3"), on=by, how="inner")
     iqr = F.col("q3") - F.col("q1")
