@@ -130,7 +130,7 @@ def date_span_at(spark: SparkSession, root: str) -> DataFrame:
     return date_span(inputs.train, feats)
 
 
-# --- reference SQL (DuckDB dialect, raw tables as views) ---------------------
+# --- equivalent SQL (DuckDB dialect, raw tables as views) --------------------
 
 _FEATURE_ROWS_SQL = FEATURE_ROWS_SQL
 _CUTOFF_SQL = f"(SELECT max(date) - INTERVAL {VALIDATION_DAYS} DAY FROM ({_FEATURE_ROWS_SQL}))::DATE"

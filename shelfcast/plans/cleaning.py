@@ -135,7 +135,7 @@ def oil_step_fill_at(spark: SparkSession, root: str) -> DataFrame:
     return oil_step_fill(read_raw(spark, root, "oil"))
 
 
-# --- reference SQL (DuckDB dialect, raw tables as views) ---------------------
+# --- equivalent SQL (DuckDB dialect, raw tables as views) --------------------
 # Each statement states what the cleaning job above returns, for comparison in tests.
 
 CLEAN_TRAIN_SQL = """

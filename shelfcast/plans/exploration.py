@@ -157,7 +157,7 @@ def oil_correlation_at(spark: SparkSession, root: str) -> DataFrame:
     return oil_correlation(_train(spark, root), read_raw(spark, root, "oil"))
 
 
-# --- reference SQL (DuckDB dialect, raw tables as views) ---------------------
+# --- equivalent SQL (DuckDB dialect, raw tables as views) --------------------
 
 EFFECTIVE_HOLIDAYS_SQL = f"""
 SELECT DISTINCT date FROM ({CLEAN_HOLIDAYS_SQL})

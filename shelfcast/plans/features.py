@@ -276,7 +276,7 @@ def family_vocabulary_at(spark: SparkSession, root: str) -> DataFrame:
     return family_vocabulary(clean_train(read_raw(spark, root, "train")), clean_test(read_raw(spark, root, "test")))
 
 
-# --- reference SQL (DuckDB dialect, raw tables as views) ---------------------
+# --- equivalent SQL (DuckDB dialect, raw tables as views) --------------------
 
 def _calendar_sql(d: str = "date") -> str:
     return f"""year({d})::INT AS year, month({d})::INT AS month, day({d})::INT AS day,

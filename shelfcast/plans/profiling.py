@@ -88,7 +88,7 @@ def preview_train_at(spark: SparkSession, root: str) -> DataFrame:
     return preview(read_raw(spark, root, "train"), ["date", "store_nbr", "family", "id"])
 
 
-# --- reference SQL (DuckDB dialect, raw tables as views) ---------------------
+# --- equivalent SQL (DuckDB dialect, raw tables as views) --------------------
 
 _PROFILED_COLUMNS = {
     "train": ("id", "date", "store_nbr", "family", "sales", "onpromotion"),

@@ -199,7 +199,7 @@ def source_check(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return out
 
 
-# Reference SQL (DuckDB dialect, raw tables as views) for ``source_check``.
+# Equivalent SQL (DuckDB dialect, raw tables as views) for ``source_check``.
 SOURCE_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, count(*)::BIGINT AS row_count, {len(RAW_SCHEMAS[n].fields)}::INT AS column_count FROM {n}"
     for n in TABLE_NAMES

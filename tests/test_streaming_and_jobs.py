@@ -80,3 +80,18 @@ def test_forecast_job_writes_every_output(spark, data_dir, tmp_path):
     written = spark.read.option("header", True).csv(f"{out}/model_comparison")
     assert written.columns == ["model", "level", "rmsle"] and written.count() == 5
     assert written.where(F.col("model") == "SARIMA").count() == 1
+
+
+def test_sql_over_stored_tables_equals_report(spark, data_dir):
+    from shelfcast.plans import reports
+    from shelfcast.plans.cleaning import clean_stores
+
+    root = f"{data_dir}/sf0.001"
+    via_sql = sorted(tuple(r) for r in job.warehouse_sql_at(spark, root).collect())
+    train = clean_train(read_raw(spark, root, "train"))
+    stores = clean_stores(read_raw(spark, root, "stores"))
+    direct = sorted(tuple(r) for r in reports.report_by_store(train, stores).collect())
+    assert len(via_sql) == len(direct)
+    for a, b in zip(via_sql, direct):
+        assert a[:4] == b[:4] and a[6] == b[6]
+        assert abs(a[4] - b[4]) <= 0.0101 and abs(a[5] - b[5]) <= 0.0101
