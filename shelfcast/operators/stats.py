@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, NumericType, StringType, StructField, StructType
@@ -47,17 +48,19 @@ def box_stats(df: DataFrame, by: str, value: str, count_name: str = "row_count",
     data = df.select(by, value).where(F.col(by).isNotNull() & F.col(value).isNotNull())
     spark = df.sparkSession
     groups = None
+    # Several passes read these two columns: keep them rather than recompute the input plan each time.
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     if exact:
         distinct = data.select(by).distinct().limit(MAX_SELECTION_GROUPS + 1).collect()
         if len(distinct) <= MAX_SELECTION_GROUPS:
             groups = [r[0] for r in distinct]
     if groups is not None:
-        counts = {r[0]: r[1] for r in data.groupBy(by).agg(F.count(F.lit(1))).collect()}
         names = [f"g{i}" for i in range(len(groups))]
         wide = data.select(*[F.when(F.col(by) == F.lit(g), F.col(value)).alias(n) for g, n in zip(groups, names)])
-        qs = exact_quantiles(wide, names, QUARTILES)
+        sizes: dict = {}
+        qs = exact_quantiles(wide, names, QUARTILES, counts_out=sizes)
         field = data.schema[by]
-        rows = [(g, qs[(n, 0.25)], qs[(n, 0.5)], qs[(n, 0.75)], counts[g]) for g, n in zip(groups, names)]
+        rows = [(g, qs[(n, 0.25)], qs[(n, 0.5)], qs[(n, 0.75)], sizes[n]) for g, n in zip(groups, names)]
         schema = StructType([StructField(by, field.dataType), StructField("q1", DoubleType()),
                              StructField("median", DoubleType()), StructField("q3", DoubleType()),
                              StructField(count_name, LongType())])
@@ -266,6 +269,11 @@ def describe_text(df: DataFrame, table_name: str) -> DataFrame | None:
 
 # A band of candidate values this small is gathered and ranked directly.
 BAND_LIMIT = 50_000
+# Columns with at most this many distinct values (HyperLogLog estimate) use Spark's exact
+# ``percentile``, whose buffer holds one count per distinct value; larger ones use selection.
+PERCENTILE_DISTINCT_LIMIT = 200_000
+# Sketch accuracy while narrowing: each round shrinks a band about accuracy / 8 times.
+SELECTION_ACCURACY = 2_000
 
 
 def _in_band(v: Column, lo, hi) -> Column:
@@ -278,94 +286,125 @@ def _in_band(v: Column, lo, hi) -> Column:
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES,
-                    band_limit: int = BAND_LIMIT, accuracy: int = APPROX_ACCURACY, max_rounds: int = 12) -> dict:
+                    band_limit: int = BAND_LIMIT, accuracy: int = SELECTION_ACCURACY, max_rounds: int = 12,
+                    distinct_limit: int = PERCENTILE_DISTINCT_LIMIT, counts_out: dict | None = None) -> dict:
     """Exact quantiles (linear interpolation at p*(n-1)) of each column, by distributed selection.
 
-    For every needed 0-based rank k, a value band [lo, hi] known to hold the
-    k-th value is narrowed round by round: one aggregate counts the values
-    below the band and inside it, a quantile sketch restricted to the band
-    brackets the target, and once a band holds at most ``band_limit`` values
-    they are gathered and the k-th is read off.  Every pass is a single
-    aggregate over the column, and nothing larger than ``band_limit`` values
-    reaches the driver, however many distinct values the column has.
-
-    Returns {(column, p): value or None when the column has no values}.
+    For every needed 0-based rank k, a value band [lo, hi] holding the k-th
+    value is narrowed round by round.  Each round is two aggregate passes: one
+    counts, per target, the values below and inside its candidate band (which
+    also verifies the band: a band that misses its rank is widened and
+    retried); the other gathers bands of at most ``band_limit`` values, whose
+    k-th value is then read off, and sketches larger bands to bracket the rank
+    more tightly.  Nothing larger than ``band_limit`` values per target reaches
+    the driver, however many distinct values a column has.  Columns whose
+    estimated distinct count is at most ``distinct_limit`` skip the rounds and
+    use Spark's exact ``percentile`` in one pass.  The narrow input is
+    persisted for the passes and released afterwards.
+
+    Returns {(column, p): value, or None when the column has no values}; when
+    ``counts_out`` is given it receives each column's non-null count.
     """
     cols = list(cols)
-    vals = {c: F.col(f"`{c}`").cast("double") for c in cols}
-    counts = df.agg(*[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(cols)]).collect()[0]
+    data = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _select_quantiles(data, cols, probs, band_limit, accuracy, max_rounds, distinct_limit, counts_out)
+    finally:
+        data.unpersist()
+
+
+def _select_quantiles(data: DataFrame, cols, probs, band_limit: int, accuracy: int, max_rounds: int,
+                      distinct_limit: int, counts_out: dict | None = None) -> dict:
+    vals = {c: F.col(f"c{i}") for i, c in enumerate(cols)}
+    counts = data.agg(*[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(cols)],
+                      *[F.approx_count_distinct(vals[c], 0.02).alias(f"d{i}") for i, c in enumerate(cols)]).collect()[0]
     n = {c: int(counts[f"n{i}"]) for i, c in enumerate(cols)}
-    ranks: dict[tuple[str, int], float | None] = {}
+    if counts_out is not None:
+        counts_out.update(n)
+    few = [c for i, c in enumerate(cols) if n[c] and int(counts[f"d{i}"]) <= distinct_limit]
+    direct = {}
+    if few:
+        probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+        row = data.agg(*[F.percentile(vals[c], probs_arr).alias(f"p{i}") for i, c in enumerate(few)]).collect()[0]
+        direct = {(c, p): float(v) for i, c in enumerate(few) for p, v in zip(probs, row[f"p{i}"])}
+
+    def ranks_of(c, p):
+        h = p * (n[c] - 1)
+        k0 = int(h // 1)
+        return h, k0, min(k0 + 1, n[c] - 1)
+
+    found: dict[tuple[str, int], float | None] = {}
     for c in cols:
         for p in probs:
-            if n[c] == 0:
-                continue
-            h = p * (n[c] - 1)
-            k0 = int(h // 1)
-            ranks[(c, k0)] = None
-            ranks[(c, min(k0 + 1, n[c] - 1))] = None
-    bands = {t: (None, None) for t in ranks}
-    margin = {t: 3.0 / accuracy for t in ranks}
-    for _ in range(max_rounds):
-        pending = [t for t in ranks if ranks[t] is None]
+            if n[c] and c not in few:
+                _, k0, k1 = ranks_of(c, p)
+                found[(c, k0)] = None
+                found[(c, k1)] = None
+    # Last verified band per target: (lo, hi, values below lo, values in band); None bounds are open.
+    verified = {t: (None, None, 0, n[t[0]]) for t in found}
+    candidate: dict = {}
+    margin = {t: 3.0 / accuracy for t in found}
+    for round_no in range(max_rounds):
+        pending = [t for t in found if found[t] is None]
         if not pending:
             break
-        aggs = []
-        for i, (c, k) in enumerate(pending):
-            lo, hi = bands[(c, k)]
-            v = vals[c]
-            below = F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0)
-            aggs += [below.alias(f"b{i}"), F.count_if(_in_band(v, lo, hi)).alias(f"m{i}")]
-        row = df.agg(*aggs).collect()[0]
-        small, large = [], []
-        for i, t in enumerate(pending):
-            below, m = int(row[f"b{i}"]), int(row[f"m{i}"])
-            lo, hi = bands[t]
-            if lo is not None and lo == hi and below <= t[1] < below + m:
-                ranks[t] = float(lo)  # the band is one repeated value that holds the rank
-            elif m <= band_limit or _ == max_rounds - 1:
-                small.append((t, below, m))
-            else:
-                large.append((t, below, m))
-        if small:
-            picks = df.agg(*[
-                F.array_sort(F.collect_list(F.when(_in_band(vals[c], *bands[(c, k)]), vals[c]))).alias(f"s{i}")
-                for i, ((c, k), _, _) in enumerate(small)
-            ]).collect()[0]
-            for i, ((c, k), below, m) in enumerate(small):
-                ranks[(c, k)] = float(picks[f"s{i}"][k - below])
-        if large:
-            sketch_aggs = []
-            for i, ((c, k), below, m) in enumerate(large):
-                q = (k - below) / m
-                e = margin[(c, k)]
-                lo_q, hi_q = max(0.0, q - e), min(1.0, q + e)
-                band_vals = F.when(_in_band(vals[c], *bands[(c, k)]), vals[c])
-                sketch_aggs.append(F.percentile_approx(band_vals, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias(f"q{i}"))
-            brackets = df.agg(*sketch_aggs).collect()[0]
-            for i, ((c, k), below, m) in enumerate(large):
-                new_lo, new_hi = brackets[f"q{i}"]
-                bands[(c, k)] = (new_lo, new_hi)
-        # Verify every narrowed band still holds its rank; otherwise widen it and retry.
-        if large:
+        if candidate:
             checks = []
-            for i, ((c, k), _, _) in enumerate(large):
-                lo, hi = bands[(c, k)]
-                checks += [F.count_if(vals[c] < F.lit(lo)).alias(f"l{i}"), F.count_if(vals[c] <= F.lit(hi)).alias(f"h{i}")]
-            ok = df.agg(*checks).collect()[0]
-            for i, ((c, k), below, m) in enumerate(large):
-                if not (ok[f"l{i}"] <= k < ok[f"h{i}"]):
-                    bands[(c, k)] = (None, None)
-                    margin[(c, k)] *= 4
-    out = {}
+            for i, t in enumerate(pending):
+                lo, hi = candidate.get(t, verified[t][:2])
+                below = F.count_if(vals[t[0]] < F.lit(lo)) if lo is not None else F.lit(0)
+                checks += [below.alias(f"b{i}"), F.count_if(_in_band(vals[t[0]], lo, hi)).alias(f"m{i}")]
+            row = data.agg(*checks).collect()[0]
+            for i, t in enumerate(pending):
+                lo, hi = candidate.get(t, verified[t][:2])
+                below, m = int(row[f"b{i}"]), int(row[f"m{i}"])
+                if below <= t[1] < below + m:
+                    verified[t] = (lo, hi, below, m)
+                else:
+                    margin[t] *= 4
+            candidate = {}
+        gather, sketch = [], []
+        for t in pending:
+            lo, hi, below, m = verified[t]
+            if lo is not None and lo == hi:
+                found[t] = float(lo)
+            elif m <= band_limit:
+                gather.append(t)
+            elif round_no < max_rounds - 1:
+                sketch.append(t)
+        if not gather and not sketch:
+            continue
+        aggs = []
+        for i, t in enumerate(gather):
+            lo, hi = verified[t][:2]
+            aggs.append(F.array_sort(F.collect_list(F.when(_in_band(vals[t[0]], lo, hi), vals[t[0]]))).alias(f"s{i}"))
+        for i, t in enumerate(sketch):
+            lo, hi, below, m = verified[t]
+            q = (t[1] - below) / m
+            bounds = F.array(F.lit(max(0.0, q - margin[t])), F.lit(min(1.0, q + margin[t])))
+            aggs.append(F.percentile_approx(F.when(_in_band(vals[t[0]], lo, hi), vals[t[0]]), bounds, accuracy).alias(f"q{i}"))
+        row = data.agg(*aggs).collect()[0]
+        for i, t in enumerate(gather):
+            found[t] = float(row[f"s{i}"][t[1] - verified[t][2]])
+        for i, t in enumerate(sketch):
+            candidate[t] = tuple(row[f"q{i}"])
+    unresolved = [t for t in found if found[t] is None]
+    if unresolved:
+        # Bands that would not narrow (never seen in practice): Spark's exact percentile at p = k / (n - 1).
+        row = data.agg(*[F.percentile(vals[c], F.lit(k / max(n[c] - 1, 1))).alias(f"u{i}")
+                         for i, (c, k) in enumerate(unresolved)]).collect()[0]
+        for i, t in enumerate(unresolved):
+            found[t] = float(row[f"u{i}"])
+    out = dict(direct)
     for c in cols:
         for p in probs:
-            if n[c] == 0:
+            if not n[c]:
                 out[(c, p)] = None
                 continue
-            h = p * (n[c] - 1)
-            k0 = int(h // 1)
-            k1 = min(k0 + 1, n[c] - 1)
-            v0, v1 = ranks[(c, k0)], ranks[(c, k1)]
+            if c in few:
+                continue
+            h, k0, k1 = ranks_of(c, p)
+            v0, v1 = found[(c, k0)], found[(c, k1)]
             out[(c, p)] = v0 + (h - k0) * (v1 - v0)
     return out

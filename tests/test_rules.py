@@ -230,7 +230,8 @@ def test_exact_quantiles_by_selection_match_sorting(spark):
     vals = list(rng.normal(size=3000)) + [0.0] * 2500 + [None] * 50
     df = spark.createDataFrame([(float(v) if v is not None else None, float(i % 7)) for i, v in enumerate(vals)],
                                "x double, y double")
-    got = stats.exact_quantiles(df, ["x", "y"], (0.25, 0.5, 0.75), band_limit=100, accuracy=50)
+    got = stats.exact_quantiles(df, ["x", "y"], (0.25, 0.5, 0.75), band_limit=100, accuracy=50, distinct_limit=5)
+    assert got == stats.exact_quantiles(df, ["x", "y"], (0.25, 0.5, 0.75), distinct_limit=10**9)
     for c, data in (("x", [v for v in vals if v is not None]), ("y", [float(i % 7) for i in range(len(vals))])):
         for p in (0.25, 0.5, 0.75):
             assert got[(c, p)] == pytest.approx(float(np.quantile(np.array(data), p)), abs=1e-12)
