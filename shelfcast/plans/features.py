@@ -26,7 +26,9 @@ from shelfcast.functions.dates import CALENDAR_COLUMNS, add_calendar_features
 from shelfcast.operators.encoding import apply_label_codes, apply_scaler, fit_label_codes, fit_scaler
 from shelfcast.operators.joins import flag_membership, join_small
 from shelfcast.operators.windows import add_history_features, forward_fill, history_feature_names
+from shelfcast.operators.cleaning import drop_null_rows
 from shelfcast.plans.cleaning import (
+    TRAIN_COLUMNS,
     CLEAN_OIL_SQL,
     CLEAN_STORES_SQL,
     CLEAN_TEST_SQL,
@@ -81,12 +83,16 @@ class CleanInputs:
     # Cheap stand-in for the sales rows when measuring series lengths (the raw
     # table avoids recomputing the de-duplication); ``train`` when absent.
     series_probe: DataFrame | None = None
+    # Rows whose dates are exactly the dates of ``train``, without its
+    # de-duplication shuffle (removing repeats never removes a date).
+    train_dates: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "CleanInputs":
         raw_train = read_raw(spark, root, "train")
         return cls(
             series_probe=raw_train.where(F.col("store_nbr").isNotNull() & F.col("family").isNotNull()),
+            train_dates=drop_null_rows(raw_train.select(*TRAIN_COLUMNS)).select("date"),
             train=clean_train(raw_train),
             test=clean_test(read_raw(spark, root, "test")),
             stores=clean_stores(read_raw(spark, root, "stores")),
@@ -107,17 +113,22 @@ def oil_lookup(dates: DataFrame, oil: DataFrame) -> DataFrame:
     return forward_fill(priced, "date", "oil_price").select("date", F.col("oil_price").cast("double"))
 
 
-def attach_context(rows: DataFrame, stores: DataFrame, holidays: DataFrame, oil: DataFrame) -> DataFrame:
-    """Store attributes, calendar integers, holiday flag and oil price for sales or forecast rows."""
+def attach_context(rows: DataFrame, stores: DataFrame, holidays: DataFrame, oil: DataFrame,
+                   dates: DataFrame | None = None) -> DataFrame:
+    """Store attributes, calendar integers, holiday flag and oil price for sales or forecast rows.
+
+    ``dates`` may supply a cheaper frame with the same set of dates as ``rows``
+    for the oil lookup.
+    """
     with_store = join_small(rows, stores.select("store_nbr", *STORE_COLUMNS), on="store_nbr", how="left")
     with_cal = add_calendar_features(with_store)
     with_hol = flag_membership(with_cal, effective_holidays(holidays), "date", "is_holiday")
-    return join_small(with_hol, oil_lookup(rows, oil), on="date", how="left")
+    return join_small(with_hol, oil_lookup(rows if dates is None else dates, oil), on="date", how="left")
 
 
 def joined_sales_rows(inputs: CleanInputs) -> DataFrame:
     """Cleaned sales rows with store, calendar, holiday and oil columns, before any history."""
-    return attach_context(inputs.train, inputs.stores, inputs.holidays, inputs.oil)
+    return attach_context(inputs.train, inputs.stores, inputs.holidays, inputs.oil, inputs.train_dates)
 
 
 def series_order() -> list:
@@ -243,8 +254,9 @@ def holiday_flag_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def oil_lookup_at(spark: SparkSession, root: str) -> DataFrame:
-    train = clean_train(read_raw(spark, root, "train"))
-    return oil_lookup(train, clean_oil(read_raw(spark, root, "oil")))
+    """Dates come from the null-free raw rows: the same dates as the cleaned history, without its shuffle."""
+    raw = read_raw(spark, root, "train")
+    return oil_lookup(drop_null_rows(raw.select(*TRAIN_COLUMNS)), clean_oil(read_raw(spark, root, "oil")))
 
 
 def post_join_null_audit_at(spark: SparkSession, root: str) -> DataFrame:
