@@ -11,24 +11,24 @@ def cutoff_date(df: DataFrame, days: int, date: str = "date") -> Column:
     return df.select(F.date_sub(F.max(date), days).alias("cutoff")).scalar()
 
 
-def time_split(df: DataFrame, days: int = 30, date: str = "date") -> DataFrame:
+def time_split(df: DataFrame, days: int = 30, date: str = "date", cutoff: Column | None = None) -> DataFrame:
     """Tag rows 'fit' (date <= cutoff) or 'validation' (after), with the cutoff.
 
-    The cutoff is computed once over the whole input, so every row, whatever
-    its series, is split at the same day.
+    The cutoff is computed once over the whole input (or passed in when a
+    cheaper equivalent is known), so every row is split at the same day.
     """
-    cut = cutoff_date(df, days, date)
+    cut = cutoff if cutoff is not None else cutoff_date(df, days, date)
     return df.withColumn("cutoff", cut).withColumn(
         "side", F.when(F.col(date) <= F.col("cutoff"), F.lit("fit")).otherwise(F.lit("validation"))
     )
 
 
-def fit_rows(df: DataFrame, days: int = 30, date: str = "date") -> DataFrame:
-    return df.where(F.col(date) <= cutoff_date(df, days, date))
+def fit_rows(df: DataFrame, days: int = 30, date: str = "date", cutoff: Column | None = None) -> DataFrame:
+    return df.where(F.col(date) <= (cutoff if cutoff is not None else cutoff_date(df, days, date)))
 
 
-def validation_rows(df: DataFrame, days: int = 30, date: str = "date") -> DataFrame:
-    return df.where(F.col(date) > cutoff_date(df, days, date))
+def validation_rows(df: DataFrame, days: int = 30, date: str = "date", cutoff: Column | None = None) -> DataFrame:
+    return df.where(F.col(date) > (cutoff if cutoff is not None else cutoff_date(df, days, date)))
 
 
 def last_day_split(df: DataFrame, date: str = "date") -> DataFrame:

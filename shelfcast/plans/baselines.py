@@ -10,7 +10,7 @@ national seasonal ARIMA forecasts it blind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import rmsle
@@ -18,7 +18,7 @@ from shelfcast.operators.splits import cutoff_date, last_day_split, time_split,
 from shelfcast.operators.windows import step_index
 from shelfcast.plans.cleaning import CLEAN_TRAIN_SQL
 from shelfcast.plans.exploration import DAILY_TOTAL_SQL, daily_total
-from shelfcast.plans.features import FEATURE_ROWS_SQL, CleanInputs, build_features, history_rows
+from shelfcast.plans.features import FEATURE_ROWS_SQL, CleanInputs, build_features, feature_cutoff, history_rows
 
 VALIDATION_DAYS = 30
 ROW_LEVEL = "row (store x family)"
@@ -34,17 +34,17 @@ def score(rows: DataFrame, model: str, level: str, pred: str, actual: str = "sal
     )
 
 
-def naive_score(features: DataFrame, days: int = VALIDATION_DAYS) -> DataFrame:
-    return score(validation_rows(features, days), NAIVE_MODEL, ROW_LEVEL, "sales_lag_7")
+def naive_score(features: DataFrame, days: int = VALIDATION_DAYS, cutoff=None) -> DataFrame:
+    return score(validation_rows(features, days, cutoff=cutoff), NAIVE_MODEL, ROW_LEVEL, "sales_lag_7")
 
 
-def moving_average_score(features: DataFrame, days: int = VALIDATION_DAYS) -> DataFrame:
-    return score(validation_rows(features, days), MOVING_AVERAGE_MODEL, ROW_LEVEL, "sales_roll_mean_28")
+def moving_average_score(features: DataFrame, days: int = VALIDATION_DAYS, cutoff=None) -> DataFrame:
+    return score(validation_rows(features, days, cutoff=cutoff), MOVING_AVERAGE_MODEL, ROW_LEVEL, "sales_roll_mean_28")
 
 
-def baseline_errors_by(features: DataFrame, by: str, days: int = VALIDATION_DAYS) -> DataFrame:
+def baseline_errors_by(features: DataFrame, by: str, days: int = VALIDATION_DAYS, cutoff=None) -> DataFrame:
     """Naive and moving-average RMSLE per group of validation rows."""
-    val = validation_rows(features, days)
+    val = validation_rows(features, days, cutoff=cutoff)
     return val.groupBy(by).agg(
         rmsle("sales", "sales_lag_7").alias("naive_rmsle"),
         rmsle("sales", "sales_roll_mean_28").alias("ma_rmsle"),
@@ -52,29 +52,29 @@ def baseline_errors_by(features: DataFrame, by: str, days: int = VALIDATION_DAYS
     )
 
 
-def forecast_rollup(features: DataFrame, train: DataFrame, days: int = VALIDATION_DAYS) -> DataFrame:
+def forecast_rollup(features: DataFrame, train: DataFrame, days: int = VALIDATION_DAYS, cutoff=None) -> DataFrame:
     """Naive row forecasts summed per validation date beside the actual national total."""
-    pred = validation_rows(features, days).groupBy("date").agg(F.sum("sales_lag_7").cast("double").alias("predicted"))
+    pred = validation_rows(features, days, cutoff=cutoff).groupBy("date").agg(F.sum("sales_lag_7").cast("double").alias("predicted"))
     actual = daily_total(train).withColumnRenamed("sales", "actual")
     return pred.join(actual, on="date", how="inner").select("date", "predicted", "actual")
 
 
-def forecast_step_dates(features: DataFrame, train: DataFrame, days: int = VALIDATION_DAYS) -> DataFrame:
+def forecast_step_dates(features: DataFrame, train: DataFrame, days: int = VALIDATION_DAYS, cutoff=None) -> DataFrame:
     """Steps 1, 2, ... paired by position with the national dates after the cutoff.
 
     Daily totals are one row per date, so numbering them in one window is
     bounded by the calendar.
     """
-    cut = cutoff_date(features, days)
+    cut = cutoff if cutoff is not None else cutoff_date(features, days)
     after = daily_total(train).where(F.col("date") > cut).withColumnRenamed("sales", "actual")
     return step_index(after, "date").select(F.col("step").cast("int"), "date", "actual")
 
 
-def date_span(train: DataFrame, features: DataFrame, days: int = VALIDATION_DAYS) -> DataFrame:
+def date_span(train: DataFrame, features: DataFrame, days: int = VALIDATION_DAYS, cutoff=None) -> DataFrame:
     """First and last date and row count of the history and of both split sides."""
     hist = train.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                      F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit("history").alias("scope"), "*")
-    sides = time_split(features.select("date"), days).groupBy(F.col("side").alias("scope")).agg(
+    sides = time_split(features.select("date"), days, cutoff=cutoff).groupBy(F.col("side").alias("scope")).agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count(F.lit(1)).cast("bigint").alias("row_count"))
     return hist.unionByName(sides)
@@ -84,14 +84,15 @@ def date_span(train: DataFrame, features: DataFrame, days: int = VALIDATION_DAYS
 # Baselines only need the rows and history columns of the feature table, so
 # they run on the lazy warm-up table: codes and scaling change no row.
 
-def _rows(spark: SparkSession, root: str) -> tuple[CleanInputs, DataFrame]:
+def _rows(spark: SparkSession, root: str) -> tuple[CleanInputs, DataFrame, Column]:
+    """Cleaned inputs, the lazy warm-up table and its cutoff (from a grouped count, not the windows)."""
     inputs = CleanInputs.read(spark, root)
-    return inputs, history_rows(inputs)
+    return inputs, history_rows(inputs), feature_cutoff(inputs, VALIDATION_DAYS)
 
 
 def time_split_at(spark: SparkSession, root: str) -> DataFrame:
-    _, feats = _rows(spark, root)
-    return time_split(feats.select("id", "date"), VALIDATION_DAYS).select("id", "date", "side", "cutoff")
+    _, feats, cut = _rows(spark, root)
+    return time_split(feats.select("id", "date"), VALIDATION_DAYS, cutoff=cut).select("id", "date", "side", "cutoff")
 
 
 def last_day_split_at(spark: SparkSession, root: str) -> DataFrame:
@@ -100,34 +101,38 @@ def last_day_split_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def naive_forecast_score_at(spark: SparkSession, root: str) -> DataFrame:
-    return naive_score(_rows(spark, root)[1])
+    _, feats, cut = _rows(spark, root)
+    return naive_score(feats, cutoff=cut)
 
 
 def moving_average_score_at(spark: SparkSession, root: str) -> DataFrame:
-    return moving_average_score(_rows(spark, root)[1])
+    _, feats, cut = _rows(spark, root)
+    return moving_average_score(feats, cutoff=cut)
 
 
 def baseline_error_by_family_at(spark: SparkSession, root: str) -> DataFrame:
-    return baseline_errors_by(_rows(spark, root)[1], "family")
+    _, feats, cut = _rows(spark, root)
+    return baseline_errors_by(feats, "family", cutoff=cut)
 
 
 def baseline_error_by_store_at(spark: SparkSession, root: str) -> DataFrame:
-    return baseline_errors_by(_rows(spark, root)[1], "store_nbr")
+    _, feats, cut = _rows(spark, root)
+    return baseline_errors_by(feats, "store_nbr", cutoff=cut)
 
 
 def forecast_rollup_at(spark: SparkSession, root: str) -> DataFrame:
-    inputs, feats = _rows(spark, root)
-    return forecast_rollup(feats, inputs.train)
+    inputs, feats, cut = _rows(spark, root)
+    return forecast_rollup(feats, inputs.train, cutoff=cut)
 
 
 def forecast_step_dates_at(spark: SparkSession, root: str) -> DataFrame:
-    inputs, feats = _rows(spark, root)
-    return forecast_step_dates(feats, inputs.train)
+    inputs, _, cut = _rows(spark, root)
+    return forecast_step_dates(None, inputs.train, cutoff=cut)
 
 
 def date_span_at(spark: SparkSession, root: str) -> DataFrame:
-    inputs, feats = _rows(spark, root)
-    return date_span(inputs.train, feats)
+    inputs, feats, cut = _rows(spark, root)
+    return date_span(inputs.train, feats, cutoff=cut)
 
 
 # --- equivalent SQL (DuckDB dialect, raw tables as views) --------------------
@@ -189,7 +194,8 @@ SELECT CASE WHEN date <= {_CUTOFF_SQL} THEN 'fit' ELSE 'validation' END AS scope
 """
 
 
-def baseline_comparison_at(spark: SparkSession, root: str, days: int = VALIDATION_DAYS) -> DataFrame:
+def baseline_comparison_at(spark: SparkSession, root: str) -> DataFrame:
     """Naive and moving-average scores side by side, from one lazy plan."""
-    feats = _rows(spark, root)[1]
-    return naive_score(feats, days).unionByName(moving_average_score(feats, days)).select("model", "level", "rmsle", "rows")
+    _, feats, cut = _rows(spark, root)
+    return naive_score(feats, cutoff=cut).unionByName(moving_average_score(feats, cutoff=cut)) \
+        .select("model", "level", "rmsle", "rows")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import CALENDAR_COLUMNS, add_calendar_features
@@ -149,6 +149,26 @@ def history_rows(inputs: CleanInputs, max_series_rows: int | None = MAX_SERIES_R
     return hist.dropna(subset=list(HISTORY_COLUMNS))
 
 
+def feature_cutoff(inputs: CleanInputs, days: int) -> Column:
+    """Latest post-warm-up date minus ``days``, without computing the windows.
+
+    A series keeps rows after warm-up exactly when it has more than
+    max(lags, windows) rows (sales are never null in cleaned rows), and its
+    last date is then among them; so the latest feature date is the latest
+    last date of such a series.  One grouped count over the joined rows
+    (store fan-out included) replaces a pass over the windowed table.
+    """
+    return series_cutoff(joined_sales_rows(inputs), days)
+
+
+def series_cutoff(rows: DataFrame, days: int) -> Column:
+    """Latest date of the series rows that survive warm-up, minus ``days`` (see ``feature_cutoff``)."""
+    warmup = max(*LAGS, *WINDOWS)
+    per_series = rows.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n"), F.max("date").alias("last"))
+    latest = per_series.where(F.col("n") > warmup).agg(F.max("last").alias("last"))
+    return latest.select(F.date_sub("last", days)).scalar()
+
+
 def test_context_rows(inputs: CleanInputs) -> DataFrame:
     """Forecast-day rows with store, calendar, holiday and oil columns."""
     return attach_context(inputs.test, inputs.stores, inputs.holidays, inputs.oil)

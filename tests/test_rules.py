@@ -235,3 +235,18 @@ def test_exact_quantiles_by_selection_match_sorting(spark):
     for c, data in (("x", [v for v in vals if v is not None]), ("y", [float(i % 7) for i in range(len(vals))])):
         for p in (0.25, 0.5, 0.75):
             assert got[(c, p)] == pytest.approx(float(np.quantile(np.array(data), p)), abs=1e-12)
+
+
+def test_series_cutoff_ignores_series_without_warm_up(spark):
+    # Series A has 29 rows (its last row survives warm-up); series B has 28 rows and ends later.
+    from shelfcast.operators.splits import cutoff_date
+    from shelfcast.plans.features import series_cutoff
+
+    start = D(2022, 1, 1)
+    rows = [(i, 1, "A", start + dt.timedelta(days=i), 1.0) for i in range(29)]
+    rows += [(100 + i, 2, "B", start + dt.timedelta(days=10 + i), 1.0) for i in range(28)]
+    df = spark.createDataFrame(rows, "id bigint, store_nbr bigint, family string, date date, sales double")
+    hist = add_history_features(df, ["store_nbr", "family"], ["date", "id"], "sales").dropna()
+    by_windows = spark.range(1).select(cutoff_date(hist, 5)).collect()[0][0]
+    by_counts = spark.range(1).select(series_cutoff(df, 5)).collect()[0][0]
+    assert by_windows == by_counts == D(2022, 1, 29) - dt.timedelta(days=5)
