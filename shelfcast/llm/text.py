@@ -80,3 +80,19 @@ def matches(text: Column, pattern: str) -> Column:
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(empty))
+
+
+def join_spans(spans: Column, kinds: tuple[str, ...]) -> Column:
+    """``kind:start:end`` of all spans, comma-joined by start and then by the order of ``kinds``."""
+    rank = F.array(*[F.lit(k) for k in kinds])
+    keyed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(rank, s["kind"]), s["end"], s["kind"].alias("kind")))
+    return F.array_join(F.transform(F.sort_array(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def digest(text: Column) -> Column:
+    """Lower-case hexadecimal SHA-256 of a text's UTF-8 bytes."""
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
