@@ -88,7 +88,8 @@ def format_chats(turns: DataFrame, template: Template = CHAT) -> DataFrame:
 
 def read_back(formatted: Column, template: Template = CHAT) -> Column:
     """Turns (``role``, ``text``) of a formatted conversation."""
-    parts = F.slice(F.split(formatted, r"\Q" + template.open + r"\E", -1), 2, 2**31 - 1)
+    opened = F.split(formatted, r"\Q" + template.open + r"\E", -1)  # the first part, before any turn, is empty
+    parts = let(opened, lambda p: F.slice(p, F.lit(2), F.size(p)))
 
     def turn(part: Column) -> Column:
         role = F.substring_index(part, "\n", 1)

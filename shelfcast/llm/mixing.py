@@ -80,12 +80,36 @@ def plan(docs: DataFrame) -> DataFrame:
     placed = laid.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     placed = placed.join(starts, placed["source"].eqNullSafe(starts["of_source"]) & (placed["block"] == starts["of_block"]))
 
-    # A copy is taken if its middle lies before the target, so a source misses its target by half a document at most.
-    middle = F.col("start") + F.col("within") + F.col("size") / 2
-    middles = F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)), lambda copy: copy * F.col("source_size") + middle)
-    taken = F.filter(middles, lambda m: m < F.col("target"))
-    return placed.select("doc_id", "source", "size", "source_size", "target", (F.size(taken) * F.col("size")).cast("long").alias("taken"),
-                         F.transform(taken, lambda m: due(m / F.col("target"))).alias("positions"))
+    passes = F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0)).cast("int")
+    placed = cut_lineage(placed.select(
+        "doc_id", "source", "size", "source_size", "target", "w0", "w1", passes.alias("passes"),
+        (F.col("start") + F.col("within")).alias("at"), (F.col("target") - passes * F.col("source_size")).alias("rest")))
+    fill = fillers(placed)
+    placed = placed.join(fill, placed["source"].eqNullSafe(fill["of_source"]), "left")
+
+    middle = F.col("at") + F.col("size") / 2
+    whole = F.transform(F.filter(F.sequence(F.lit(0), F.lit(MAX_REPEATS)), lambda k: k < F.col("passes")), lambda k: k * F.col("source_size") + middle)
+    is_fill = F.coalesce((F.col("at") == F.col("fill.at")) & (F.col("size") == F.col("fill.size")), F.lit(False))
+    last = (F.when(F.col("at") + F.col("size") <= F.col("rest"), F.array(F.col("passes") * F.col("source_size") + middle))
+            .when(is_fill, F.array(F.col("target") - F.col("size") / 2)).otherwise(F.array().cast("array<double>")))
+    return placed.withColumn("middles", F.concat(whole, last)).select(
+        "doc_id", "source", "size", "source_size", "target", (F.size("middles") * F.col("size")).cast("long").alias("taken"),
+        F.transform("middles", lambda m: due(F.coalesce(m / F.nullif(F.col("target"), F.lit(0.0)), F.lit(0.0)))).alias("positions"))
+
+
+def fillers(placed: DataFrame) -> DataFrame:
+    """Per source the document that best fills its last pass.
+
+    A source is used in whole passes and a last one up to ``rest``.  The
+    document that lies across that point would miss the target by up to its
+    length; of it and all later ones, the one that comes nearest is taken.
+    """
+    gap = F.col("rest") - F.col("at")
+    across = placed.where((gap >= 0) & (F.col("size") > gap)).groupBy(F.col("source").alias("cut_source")).agg(
+        F.max("at").alias("cut"), F.min(gap).alias("gap"))
+    miss = F.abs(F.col("gap") - F.col("size"))
+    later = placed.join(across, placed["source"].eqNullSafe(across["cut_source"])).where((F.col("at") >= F.col("cut")) & (miss < F.col("gap")))
+    return later.groupBy(F.col("source").alias("of_source")).agg(F.min(F.struct(miss.alias("miss"), "at", "size")).alias("fill"))
 
 
 def mix(docs: DataFrame) -> DataFrame:

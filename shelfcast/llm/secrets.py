@@ -66,8 +66,12 @@ def spans_of(kind: str, text: Column) -> Column:
     return F.when(worth_searching(kind, text), spans).otherwise(F.array().cast(SPAN))
 
 
+def secret_in(value: Column, pattern: str, group: int) -> Column:
+    return F.regexp_extract(value, pattern, group) if group else value
+
+
 def secret_hash(value: Column, pattern: str, group: int) -> Column:
-    return F.xxhash64(F.regexp_extract(value, pattern, group) if group else value)
+    return F.xxhash64(secret_in(value, pattern, group))
 
 
 def candidates(docs: DataFrame, owner: str) -> DataFrame:
@@ -124,9 +128,9 @@ def redact(docs: DataFrame, owner: str = "source", mask: str = "[secret]") -> Da
 
 
 def masked(text: Column, pattern: str, group: int, live: Column, mask: str) -> Column:
-    """Replaces every match whose secret is among ``live``; gaps and other matches are put back as they were."""
+    """Replaces the secret in every match if it is among ``live``; gaps and other matches are put back as they were."""
     cleaned = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.when(
-        F.array_contains(live, secret_hash(m, pattern, group)), F.lit(mask)).otherwise(m))
+        F.array_contains(live, secret_hash(m, pattern, group)), F.replace(m, secret_in(m, pattern, group), F.lit(mask))).otherwise(m))
     return F.array_join(F.zip_with(F.split(text, pattern, -1), cleaned, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
 
 
