@@ -37,14 +37,13 @@ PUNCTUATED = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
 @dataclass
 class Block:
-    """Consecutive texts of a batch: rows ``first`` to ``last`` (exclusive), words with byte range and hash.
+    """Consecutive texts of a batch from row ``first`` on, and their words with byte range and hash.
 
     Text ``i`` of the block has the words ``splits[i]`` to ``splits[i + 1]``
     and starts at byte ``bounds[i]``, from which its words' positions count too.
     """
 
     first: int
-    last: int
     bounds: np.ndarray
     data: np.ndarray
     start: np.ndarray
@@ -66,20 +65,26 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def word_blocks(texts: pa.Array, separators: np.ndarray) -> Iterator[Block]:
-    """Blocks of ``texts``; words are runs of bytes outside ``separators``, A to Z count as a to z, null is empty."""
+def byte_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Texts in blocks: row of the first text, start of each text (and end of the last) in the block, UTF-8 bytes.  Null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-    longest = max(BLOCK_BYTES, int(np.diff(offsets).max(initial=0)))
-    up, down = powers(BASE, longest), powers(UNBASE, longest)
-    letter, inside = LETTER[FOLDED], ~separators
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
-        bounds = offsets[first:last + 1] - offsets[first]
-        part = data[offsets[first]:offsets[last]]
+        yield first, offsets[first:last + 1] - offsets[first], data[offsets[first]:offsets[last]]
+        first = last
+
+
+def word_blocks(texts: pa.Array, separators: np.ndarray) -> Iterator[Block]:
+    """Blocks of ``texts``; words are runs of bytes outside ``separators``, A to Z count as a to z, null is empty."""
+    up, down = powers(BASE, BLOCK_BYTES), powers(UNBASE, BLOCK_BYTES)
+    letter, inside = LETTER[FOLDED], ~separators
+    for first, bounds, part in byte_blocks(texts):
+        if len(part) > len(up):
+            up, down = powers(BASE, len(part)), powers(UNBASE, len(part))
         word = inside[part]
         begins, ends = word.copy(), word.copy()
         begins[1:] &= ~word[:-1]
@@ -90,8 +95,7 @@ def word_blocks(texts: pa.Array, separators: np.ndarray) -> Iterator[Block]:
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(letter[part] * up[:len(part)], out=sums[1:])
-        yield Block(first, last, bounds, part, start, end, scramble((sums[end] - sums[start]) * down[start]), np.searchsorted(start, bounds))
-        first = last
+        yield Block(first, bounds, part, start, end, scramble((sums[end] - sums[start]) * down[start]), np.searchsorted(start, bounds))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
