@@ -7,9 +7,9 @@ of the signature are candidates; a pair counts only if its full sets are
 similar enough.  Linked documents form components.
 
 No step lists all pairs of a group.  Documents with equal sets are folded into
-one first.  In each bucket of candidates one document is compared with all
-others, then another one, and so on, only across components that are still
-separate, until the bucket is one component or all its pairs are settled.
+one first.  In each bucket of candidates two chosen documents are compared with
+all others; only documents that are still in separate components and share
+rare shingles are compared after that.
 
 Defined results for odd input: a text without words has no shingles and is
 linked with nothing; one with fewer words than a shingle is one shingle;
@@ -19,13 +19,12 @@ columns are ignored by ``components`` and kept by ``drop_near_duplicates``.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.wordhash import BLANK, BASE, scramble, window_hashes, word_blocks
@@ -134,45 +133,76 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def bucket_members(signed: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id``, ``rows`` for every band key that several documents share."""
+    """``bucket`` and ``doc_id`` for every band key that several documents share."""
     members = signed.select(F.explode("bands").alias("bucket"), "doc_id")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("bucket")
     return members.join(shared, "bucket")
 
 
+def unsettled(members: DataFrame, nodes: DataFrame | None) -> DataFrame:
+    """Members with their component, of the buckets that span several."""
+    placed = (members.withColumn("component", F.col("doc_id")) if nodes is None
+              else members.join(nodes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    spread = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
+    return placed.join(spread, "bucket")
+
+
+def pairs_with_centre(placed: DataFrame, centre: Column) -> DataFrame:
+    """One document per bucket, the aggregate ``centre``, paired with all members of other components."""
+    centres = placed.groupBy("bucket").agg(centre.alias("centre")).select("bucket", F.col("centre.doc_id").alias("centre"), F.col("centre.component").alias("of"))
+    return (placed.join(centres, "bucket").where("component != of")
+            .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
+
+
+def pairs_by_prefix(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs from different components that can reach the threshold, by their rarest shingles.
+
+    Sets that share at least k shingles share one of the rarest n - k + 1 of
+    each, in any common order.  So documents of a large group that merely
+    resemble each other are never paired for what the whole group has.
+    """
+    docs = sets.withColumn("n", F.size("shingles")).join(placed.select("doc_id", "component").distinct(), "doc_id")
+    shingles = docs.select("doc_id", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
+    rare = (shingles.join(spread, "shingle").groupBy("doc_id")
+            .agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("shared")))
+    # Shingles without another owner are the rarest of all; they only push the others back.
+    ranked = docs.select("doc_id", "component", "n").join(rare, "doc_id").withColumn("skipped", F.col("n") - F.size("shared"))
+    longest = F.floor((1 - threshold) * F.col("n") + 1e-9).cast("int") + 1 - F.col("skipped")
+    prefix = cut_lineage(ranked.where(longest > 0).select("doc_id", "component", "n", "skipped", F.posexplode(F.slice("shared", F.lit(1), longest)).alias("at", "s"))
+                         .select("doc_id", "component", "n", (F.col("at") + F.col("skipped")).alias("at"), "s.shingle"))
+    left, right = prefix.toDF("a", "component_a", "n_a", "at_a", "shingle"), prefix.toDF("b", "component_b", "n_b", "at_b", "shingle")
+    shared = F.ceil(threshold / (1 + threshold) * (F.col("n_a") + F.col("n_b")) - 1e-9)
+    return (left.join(right, "shingle").where("a < b AND component_a != component_b")
+            .where((F.col("at_a") <= F.col("n_a") - shared) & (F.col("at_b") <= F.col("n_b") - shared)).select("a", "b").distinct())
+
+
 def link_classes(docs: DataFrame, folded: DataFrame, width: int, threshold: float) -> DataFrame | None:
     """Components among documents with different sets (``doc_id``, ``component``); None if nothing is linked.
 
-    Round 0 compares the smallest document of each bucket with the others.
-    Later rounds take the one with most links, likely the original of a group
-    of copies, and about 4 ** round others, until all pairs are settled.
+    Each bucket's smallest document is compared with the others, then the one
+    with most links, likely the original of a group of copies.  That joins up
+    large groups in few comparisons; whatever is still apart is settled
+    exactly by prefixes.
     """
     members = cut_lineage(bucket_members(folded))
     sets = cut_lineage(shingle_sets(join_small(docs, members.select("doc_id").distinct(), "doc_id", "left_semi"), width))
+    member = F.struct("doc_id", "component")
     links, nodes = None, None
-    for turn in itertools.count():
-        if nodes is None:
-            placed, best = members.withColumn("component", F.col("doc_id")), F.min("doc_id")
-        else:
+    for step in ("smallest", "best linked", "rest"):
+        placed = unsettled(members, nodes)
+        if step == "smallest":
+            pairs = pairs_with_centre(placed, F.min(member))
+        elif step == "best linked":
             degree = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("degree"))
-            known = nodes.join(degree, "doc_id")
-            placed = members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-            best = F.max_by("doc_id", F.struct(F.coalesce("degree", F.lit(0)), F.xxhash64("doc_id", F.lit(turn))))
-        settled = 4 ** (turn - 1) if turn > 1 else 2 * turn  # buckets of this size have had all their pairs compared
-        unsettled = placed.where(F.col("rows") > settled).groupBy("bucket").agg(
-            best.alias("best"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket", "best")
-        placed = placed.join(unsettled, "bucket").select("bucket", "doc_id", "component", "best", "rows")
-        share = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        chosen = (F.col("doc_id") == F.col("best")) | ((share * F.col("rows") < 4 ** turn) | (F.col("rows") <= 4 ** turn) if turn else F.lit(False))
-        centres = placed.where(chosen).select("bucket", F.col("doc_id").alias("centre"), F.col("component").alias("centre_component"))
-        pairs = cut_lineage(placed.join(centres, "bucket").where("component != centre_component")
-                            .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
-        if pairs.isEmpty():
-            return nodes
+            pairs = pairs_with_centre(placed.join(degree, "doc_id", "left"), F.max_by(member, F.struct(F.coalesce("degree", F.lit(0)), "doc_id")))
+        else:
+            pairs = pairs_by_prefix(placed, sets, threshold)
         found = cut_lineage(similar(pairs, sets, threshold))
+        links = found if links is None else links.union(found)
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
             nodes = connected(links)
+    return nodes
 
 
 def components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
