@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.fmindex import FMIndex
-from shelfcast.llm.text import digest
+from shelfcast.llm.text import columns_of, digest
 from shelfcast.llm.wordhash import PUNCTUATED, Block, word_blocks
 from shelfcast.operators.joins import join_small
 
@@ -163,7 +163,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, unchanged."""
     bad = find_passages(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return join_small(docs, bad, "doc_id", "left_anti").select(*docs.columns)
+    return join_small(docs, bad, "doc_id", "left_anti").select(*columns_of(docs).values())
 
 
 def benchmark_passages_at(spark: SparkSession, root: str) -> DataFrame:

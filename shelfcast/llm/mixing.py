@@ -11,7 +11,7 @@ Defined results for odd input: a null text has size 0; null sources form one
 source, ordered last; a source or corpus without words has target 0; rows that
 repeat a doc_id are each placed like the first; ties in the random order go by
 doc_id and size; an empty table gives an empty result; ``mix`` keeps further
-columns.
+columns, but replaces one named ``position``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import word_count
+from shelfcast.llm.text import columns_of, word_count
 from shelfcast.session import cut_lineage
 
 # Weights by source in code-point order, repeating.
@@ -115,8 +115,9 @@ def fillers(placed: DataFrame) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """The training set: every taken copy of every document with its ``position``, sorted by it."""
     copies = plan(docs).groupBy(F.col("doc_id").alias("of_doc")).agg(F.first("positions").alias("positions")).where(F.size("positions") > 0)
-    return (docs.drop("position").join(copies, docs["doc_id"].eqNullSafe(copies["of_doc"]))
-            .select(*[c for c in docs.columns if c != "position"], F.explode("positions").alias("position")).orderBy("position", "doc_id"))
+    kept = [column.alias(name) for name, column in columns_of(docs).items() if name != "position"]
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["of_doc"]))
+            .select(*kept, F.explode(copies["positions"]).alias("position")).orderBy("position", "doc_id"))
 
 
 def mixing_plan_at(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.text import columns_of
 from shelfcast.llm.wordhash import BLANK, BASE, scramble, window_hashes, word_blocks
 from shelfcast.operators.joins import join_small
 from shelfcast.session import cut_lineage
@@ -222,7 +223,7 @@ def components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataF
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One document of every component, the one with the smallest ``doc_id``; columns stay as they are."""
     extra = components(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    return join_small(docs, extra, "doc_id", "left_anti").select(*docs.columns)
+    return join_small(docs, extra, "doc_id", "left_anti").select(*columns_of(docs).values())
 
 
 def near_duplicates_at(spark: SparkSession, root: str) -> DataFrame:

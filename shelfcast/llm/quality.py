@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import let, window_hashes, words
+from shelfcast.llm.text import columns_of, let, window_hashes, words
+from shelfcast.operators.joins import join_small
 from shelfcast.session import cut_lineage
 
 MIN_WORDS = 50
@@ -117,9 +118,8 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged.  Rows that share a doc_id stay if any of them passes."""
-    good = judge(docs).where("kept").select(F.col("doc_id").alias("good_id"))
-    return docs.join(good, docs["doc_id"].eqNullSafe(good["good_id"]), "left_semi")
+    """The documents that pass, with their columns unchanged.  Rows that share a doc_id go if any of them fails."""
+    return join_small(docs, judge(docs).where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*columns_of(docs).values())
 
 
 def quality_report_at(spark: SparkSession, root: str) -> DataFrame:

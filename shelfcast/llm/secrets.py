@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import count_kind, digest, join_spans, matches
+from shelfcast.llm.text import columns_of, count_kind, digest, join_spans, matches
 from shelfcast.session import cut_lineage
 
 FIXED_KINDS = ("assign", "access", "hex")
@@ -116,15 +116,15 @@ def redact(docs: DataFrame, owner: str = "source", mask: str = "[secret]") -> Da
     there is one, follows the new text.
     """
     live = live_hashes(candidates(docs, owner)).withColumnRenamed("doc_id", "live_id")
+    columns, hashes = columns_of(docs), live["live"]
+    text = columns["text"]
+    for pattern, group in PATTERNS.values():
+        text = masked(text, pattern, group, hashes, mask)
+    columns["text"] = F.when(hashes.isNull(), columns["text"]).otherwise(text)
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(hashes.isNull(), columns["n_chars"]).otherwise(F.length(text).cast(docs.schema["n_chars"].dataType))
     joined = docs.join(live, docs["doc_id"].eqNullSafe(live["live_id"]), "left")
-    text = F.col("text")
-    for kind, (pattern, group) in PATTERNS.items():
-        text = masked(text, pattern, group, F.col("live"), mask)
-    clean = joined.withColumn("text", F.when(F.col("live").isNull(), F.col("text")).otherwise(text))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("live").isNull(), F.col("n_chars")).otherwise(
-            F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return clean.select(*docs.columns)
+    return joined.select(*[value.alias(name) for name, value in columns.items()])
 
 
 def masked(text: Column, pattern: str, group: int, live: Column, mask: str) -> Column:

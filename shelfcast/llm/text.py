@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -96,3 +96,8 @@ def digest(text: Column) -> Column:
 
 def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def columns_of(df: DataFrame) -> dict[str, Column]:
+    """A frame's own columns by name, to be used after a join with another frame that may have the same names."""
+    return {c: df["`" + c.replace("`", "``") + "`"] for c in df.columns}
