@@ -38,7 +38,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
     spark = builder.getOrCreate()
     if not spark.conf.get(CHECKPOINT_KEY, None):
-        spark.conf.set(CHECKPOINT_KEY, tempfile.mkdtemp(prefix="shelfcast-ckpt-"))
+        # A running session no longer takes this setting, but the builder passes it on.
+        spark = builder.config(CHECKPOINT_KEY, tempfile.mkdtemp(prefix="shelfcast-ckpt-")).getOrCreate()
     return spark
 
 

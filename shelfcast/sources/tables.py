@@ -73,7 +73,12 @@ RAW_SCHEMAS: dict[str, StructType] = {
 }
 
 # Text a CSV feed uses for a missing value; mapped to null after a CSV read.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "n/a", "#N/A", "-NaN", "-nan")
+CSV_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null")
+
+# A quote inside a quoted field is doubled, and a field may contain line breaks.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 
 
 class MissingTablesError(FileNotFoundError):
@@ -88,15 +93,23 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
+def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """A table with its delivered headers; headers that differ only in case are reported as a collision."""
+    try:
+        return spark.read.parquet(path) if fmt == "parquet" else spark.read.options(**CSV_OPTIONS).csv(path)
+    except AnalysisException as e:
+        if e.getCondition() == "COLUMN_ALREADY_EXISTS":
+            raise ValueError(f"{path}: two columns normalise to the same name: {e.getMessageParameters()['columnName']}") from e
+        raise
+
+
 def _probe(spark: SparkSession, path: str, fmt: str) -> bool:
     try:
-        if fmt == "parquet":
-            spark.read.parquet(path).schema
-        else:
-            spark.read.option("header", True).csv(path).schema
-        return True
-    except AnalysisException:
-        return False
+        return bool(_open(spark, path, fmt).columns)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def require_tables(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAMES, fmt: str = "parquet") -> None:
@@ -135,7 +148,7 @@ def _typed_from_csv(df: DataFrame, schema: StructType, lenient: bool = False) ->
     cols = []
     for c in df.columns:
         raw = F.col(f"`{c}`")
-        cleaned = F.when(F.trim(raw).isin(*CSV_NULL_TOKENS), None).otherwise(raw)
+        cleaned = F.when(raw.isin(*CSV_NULL_TOKENS), None).otherwise(raw)
         if c in schema.fieldNames() and not isinstance(schema[c].dataType, StringType):
             target = schema[c].dataType
             cols.append((cleaned.try_cast(target) if lenient else cleaned.cast(target)).alias(c))
@@ -145,12 +158,11 @@ def _typed_from_csv(df: DataFrame, schema: StructType, lenient: bool = False) ->
 
 
 def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table as delivered (Parquet), or a header CSV typed by name."""
-    path = table_path(root, name, fmt)
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    df = normalize_columns(spark.read.option("header", True).csv(path))
-    return _typed_from_csv(df, RAW_SCHEMAS[name], lenient=name in LENIENT_TABLES)
+    """One raw table, Parquet as delivered or header CSV typed by name; headers normalised, known columns first and in order."""
+    df = normalize_columns(_open(spark, table_path(root, name, fmt), fmt))
+    known = [c for c in RAW_SCHEMAS[name].names if c in df.columns]
+    df = df.select(*known, *[c for c in df.columns if c not in known])
+    return df if fmt == "parquet" else _typed_from_csv(df, RAW_SCHEMAS[name], lenient=name in LENIENT_TABLES)
 
 
 def read_all(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAMES, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -166,18 +178,11 @@ def header_map(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAME
     Reads only schemas.  Fails when two columns of one table normalise to the
     same name, since downstream code addresses columns by name.
     """
-    tables = read_all(spark, root, names, fmt) if fmt == "parquet" else None
+    require_tables(spark, root, names, fmt)
     rows = []
     for n in names:
-        cols = (tables[n].columns if tables is not None
-                else spark.read.option("header", True).csv(table_path(root, n, fmt)).columns)
-        seen: dict[str, str] = {}
-        for pos, raw in enumerate(cols, start=1):
-            new = normalize_header(raw)
-            if new in seen:
-                raise ValueError(f"table {n}: columns {seen[new]!r} and {raw!r} both normalise to {new!r}")
-            seen[new] = raw
-            rows.append((n, pos, raw, new))
+        delivered = _open(spark, table_path(root, n, fmt), fmt)
+        rows += [(n, pos, raw, new) for pos, (raw, new) in enumerate(zip(delivered.columns, normalize_columns(delivered).columns), start=1)]
     schema = "table_name string, position int, raw_name string, name string"
     return spark.createDataFrame(rows, schema)
 

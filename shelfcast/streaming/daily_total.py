@@ -4,10 +4,10 @@ Raw sales files are appended to a folder in any order and batching.  The
 stream drops rows with a null, drops re-sent copies (rows equal in id are
 copies, so the id is the de-duplication key and the state holds ids only),
 and keeps a running sum per date.  Late rows for earlier dates update those
-dates.  After each micro-batch the complete per-date table, one row per
-calendar date, replaces the snapshot in the sink folder, so readers always see
-a consistent result; the checkpoint lets a stopped stream resume without
-losing or double-counting rows.
+dates.  Each micro-batch publishes the complete per-date table as a snapshot
+of its own, a single file that appears in one step, and readers take the
+latest.  The checkpoint lets a stopped stream resume without losing or
+double-counting rows.
 
 State is one entry per distinct id, partitioned across executors; use the
 RocksDB state store provider for large inputs.
@@ -20,18 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import scratch_path
-from shelfcast.sources.tables import RAW_SCHEMAS
+from shelfcast.sources.tables import RAW_SCHEMAS, require_tables, table_path
 
 
-def daily_total_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                       file_pattern: str | None = None) -> DataFrame:
-    """Streaming per-date totals of clean sales rows from Parquet files in folder ``source``.
-
-    ``file_pattern`` restricts the files read (a glob on file names).
-    """
+def daily_total_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming per-date totals of clean sales rows from ``source``: a Parquet file, or a folder of them at any depth."""
     reader = spark.readStream.schema(RAW_SCHEMAS["train"]).option("recursiveFileLookup", "true")
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source)
@@ -40,14 +34,14 @@ def daily_total_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
 
 def run_daily_total(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> None:
+                    max_files_per_trigger: int | None = None) -> None:
     """Process every file available now, then stop; rerun to pick up new files."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")  # one row per calendar date
 
     query = (
-        daily_total_stream(spark, source, max_files_per_trigger, file_pattern)
+        daily_total_stream(spark, source, max_files_per_trigger)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
@@ -62,13 +56,18 @@ def run_daily_total(spark: SparkSession, source: str, sink: str, checkpoint: str
 def read_daily_total(spark: SparkSession, sink: str) -> DataFrame:
     """The latest published totals; empty before the first file has arrived."""
     try:
-        return spark.read.parquet(sink).select("date", "sales")
-    except AnalysisException:
+        snapshots = spark.read.schema("date date, sales double, batch long").parquet(sink)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "date date, sales double")
+    latest = snapshots.agg(F.max("batch")).first()[0]
+    return snapshots.where(F.col("batch") == latest).select("date", "sales")
 
 
 def streaming_daily_total_at(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the raw sales files of ``root`` to completion and return the totals."""
+    """Stream the raw sales files of ``root`` to completion and return the totals; fails if there are none."""
+    require_tables(spark, root, ["train"])
     work = scratch_path(spark, "daily-total-stream")
-    run_daily_total(spark, root, f"{work}/sink", f"{work}/checkpoint", file_pattern="train*.parquet")
+    run_daily_total(spark, table_path(root, "train"), f"{work}/sink", f"{work}/checkpoint")
     return read_daily_total(spark, f"{work}/sink")

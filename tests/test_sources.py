@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.plans import cleaning, reports
-from shelfcast.sources.tables import read_raw
+from shelfcast.plans.job import load_clean_store
+from shelfcast.sources.tables import TABLE_NAMES, header_map, read_raw
 from shelfcast.sources.warehouse import open_tables, read_csv, export_csv, write_table
 
 
@@ -49,3 +51,41 @@ def test_stored_tables_round_trip_and_sql(spark, data_dir, tmp_path):
     back = read_csv(spark, str(tmp_path / "out"), "by_family")
     assert back.columns == ["family", "total_sales", "average_sales", "record_count"]
     assert back.count() == reports.report_by_family(train).count()
+
+
+def deliver_csv(spark, source, target):
+    """The six raw tables as header CSV, with padded headers and "NA" for missing values."""
+    for name in TABLE_NAMES:
+        table = read_raw(spark, source, name)
+        text = table.select(*[F.coalesce(F.col(c).cast("string"), F.lit("NA")).alias(f" {c.upper().replace('_', ' ')} ") for c in table.columns])
+        text.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{target}/{name}.csv")
+
+
+def test_jobs_read_csv_feeds(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    deliver_csv(spark, root, str(tmp_path / "feed"))
+    load_clean_store(spark, str(tmp_path / "feed"), str(tmp_path / "from_csv"), fmt="csv")
+    load_clean_store(spark, root, str(tmp_path / "from_parquet"))
+    for name in TABLE_NAMES:
+        a, b = (spark.read.parquet(f"{tmp_path}/{kind}/{name}") for kind in ("from_csv", "from_parquet"))
+        assert a.dtypes == b.dtypes and a.count() == b.count()
+        assert a.exceptAll(b).count() == 0, name
+
+
+def test_parquet_headers_are_normalised_and_collisions_reported(spark, data_dir, tmp_path):
+    stores = spark.read.parquet(f"{data_dir}/sf0.001/stores.parquet")
+    stores.withColumnsRenamed({"store_nbr": " Store Nbr", "city": "CITY "}).write.parquet(str(tmp_path / "stores.parquet"))
+    assert read_raw(spark, str(tmp_path), "stores").columns == stores.columns
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    stores.withColumn("City", F.lit("x")).write.parquet(str(tmp_path / "clash" / "stores.parquet"))
+    spark.conf.unset("spark.sql.caseSensitive")
+    with pytest.raises(ValueError, match="same name"):
+        header_map(spark, str(tmp_path / "clash"), ["stores"])
+
+
+def test_exported_reports_keep_their_text(spark, data_dir, tmp_path):
+    families = reports.report_by_family_at(spark, f"{data_dir}/sf0.001")
+    export_csv(families, str(tmp_path), "by_family")
+    text = {r["family"] for r in families.collect()}
+    assert {r["family"] for r in read_csv(spark, str(tmp_path), "by_family").collect()} == text
+    assert any(t != t.strip() for t in text)

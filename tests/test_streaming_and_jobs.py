@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans import job
 from shelfcast.plans.cleaning import clean_train
-from shelfcast.plans.exploration import daily_total
+from shelfcast.plans.exploration import daily_total, daily_total_at
 from shelfcast.plans.trees import BoostingParams
 from shelfcast.sources.tables import MissingTablesError, RAW_SCHEMAS, read_raw
-from shelfcast.streaming.daily_total import read_daily_total, run_daily_total
+from shelfcast.streaming.daily_total import read_daily_total, run_daily_total, streaming_daily_total_at
 
 D = dt.date
 SCHEMA = RAW_SCHEMAS["train"]
@@ -43,15 +43,6 @@ def test_stream_handles_late_resent_and_null_rows_across_restarts(spark, tmp_pat
     assert {r.date: r.sales for r in read_daily_total(spark, sink).collect()} == expected
 
 
-def test_stream_matches_batch_on_small_tables(spark, data_dir, tmp_path):
-    root = f"{data_dir}/sf0.001"
-    run_daily_total(spark, root, str(tmp_path / "sink"), str(tmp_path / "ckpt"), file_pattern="train*.parquet")
-    got = {r.date: r.sales for r in read_daily_total(spark, str(tmp_path / "sink")).collect()}
-    want = {r.date: r.sales for r in daily_total(clean_train(read_raw(spark, root, "train"))).collect()}
-    assert got.keys() == want.keys()
-    assert all(abs(got[k] - want[k]) < 1e-6 * max(1.0, abs(want[k])) for k in want)
-
-
 def test_load_clean_store_is_repeatable(spark, data_dir, tmp_path):
     root, store = f"{data_dir}/sf0.001", str(tmp_path / "store")
     first = sorted(job.load_clean_store(spark, root, store).collect())
@@ -69,7 +60,7 @@ def test_missing_tables_fail_before_reading(spark, data_dir, tmp_path):
 
 def test_forecast_job_writes_every_output(spark, data_dir, tmp_path):
     out = str(tmp_path / "out")
-    quick = BoostingParams(max_rounds=4, first_block=4, patience=2)
+    quick = BoostingParams(max_rounds=4, patience=2)
     comparison = job.forecast_job(spark, f"{data_dir}/sf0.001", out, params=quick).collect()
     assert [r.model for r in comparison] == ["Naive (lag-7)", "28-day moving average", "GBT", "SARIMA", "GBT (aggregated)"]
     assert all(r.rmsle is not None and r.rmsle >= 0 for r in comparison)
@@ -95,3 +86,16 @@ def test_sql_over_stored_tables_equals_report(spark, data_dir):
     for a, b in zip(via_sql, direct):
         assert a[:4] == b[:4] and a[6] == b[6]
         assert abs(a[4] - b[4]) <= 0.0101 and abs(a[5] - b[5]) <= 0.0101
+
+
+def test_stream_reads_a_file_and_a_folder_of_parts(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    expected = sorted(map(tuple, daily_total_at(spark, root).collect()))
+    parts = str(tmp_path / "parts")
+    spark.read.parquet(f"{root}/train.parquet").repartition(5).write.parquet(f"{parts}/train.parquet")
+    for source in (root, parts):
+        found = sorted(map(tuple, streaming_daily_total_at(spark, source).collect()))
+        assert [d for d, _ in found] == [d for d, _ in expected]
+        assert [s for _, s in found] == pytest.approx([s for _, s in expected])
+    with pytest.raises(MissingTablesError):
+        streaming_daily_total_at(spark, str(tmp_path))
