@@ -123,13 +123,12 @@ def connected(links: DataFrame) -> DataFrame:
         out = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")) if larger else joined.select("b", "low").union(joined.select("a", "low")).toDF("a", "b")
         return out.where("a != b").distinct()
 
-    edges, before = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), None
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     while True:
         edges = cut_lineage(tied(tied(edges, larger=True), larger=False))
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
+            break  # every node is tied to one that isn't tied to another
     return cut_lineage(edges.toDF("doc_id", "component").union(edges.select("b", "b").distinct()))
 
 
