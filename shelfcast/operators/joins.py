@@ -1,9 +1,9 @@
 """Joins of a fact table to small, bounded sides.
 
-``join_small`` broadcasts the small side only after counting it: the count is
-cheap because the side is a dimension table or an aggregate bounded by the
-calendar or a vocabulary, and the result decides between a broadcast hash join
-(no shuffle of the fact table) and an ordinary shuffle join beyond the limit.
+``join_small`` broadcasts the small side only after measuring it: that is cheap
+because the side is a dimension table or a narrow aggregate, and the result
+decides between a broadcast hash join (no shuffle of the fact table) and an
+ordinary shuffle join beyond the limits.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
-# Largest side, in rows, that is copied to every executor.
+# Largest side that is copied to every executor.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 128 << 20
 
 
 def join_small(
@@ -24,14 +26,17 @@ def join_small(
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``small`` to ``fact``; broadcast it when its row count is within the limit.
+    """Join ``small`` to ``fact``; broadcast it when its rows and bytes are within the limits.
 
-    The side is cached while it is counted, so the count and the broadcast
-    compute it once; a side over the limit is released and joined by shuffle.
+    The side is cached while it is measured, so that and the broadcast compute
+    it once; a side over a limit is released and joined by shuffle.
     """
     cached = small.cache()
-    n = cached.count()
-    if n <= max_broadcast_rows:
+    # Numbers take 8 bytes a row each, text and arrays what they hold.
+    wide = [F.length(F.col(f"`{f.name}`").cast("string")) for f in small.schema if not isinstance(f.dataType, (NumericType, DateType, BooleanType))]
+    text = sum((F.coalesce(w, F.lit(0)) for w in wide), F.lit(0))
+    n, size = cached.agg(F.count(F.lit(1)), F.coalesce(F.sum(text + 8 * len(small.columns)), F.lit(0))).first()
+    if n <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES:
         return fact.join(F.broadcast(cached), on=on, how=how)
     cached.unpersist()
     return fact.join(small, on=on, how=how)

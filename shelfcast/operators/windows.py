@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import join_small
+
 
 def series_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     w = Window.orderBy(*order)
@@ -73,7 +75,7 @@ def add_history_features(
     if hot.count() == 0:
         hot.unpersist()
         return _one_pass_history(df, keys, order, value, lags, windows)
-    tagged = df.join(F.broadcast(hot.withColumn("__hot", F.lit(True))), on=list(keys), how="left")
+    tagged = join_small(df, hot.withColumn("__hot", F.lit(True)), on=list(keys), how="left")
     normal = tagged.where(F.col("__hot").isNull()).select(*df.columns)
     heavy = tagged.where(F.col("__hot").isNotNull()).select(*df.columns)
     return _one_pass_history(normal, keys, order, value, lags, windows).unionByName(
@@ -115,7 +117,7 @@ def _split_history(df: DataFrame, keys, order, value, lags, windows, chunk: int)
     before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("__off", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
     # Pieces number at most partitions + series, both bounded by total rows / chunk.
-    placed = ranged.join(F.broadcast(pieces.select("__pid", *keys, "__off", "__first")), on=["__pid", *keys])
+    placed = join_small(ranged, pieces.select("__pid", *keys, "__off", "__first"), on=["__pid", *keys], how="inner")
     placed = placed.withColumn("__gp", F.col("__off") + F.col("__loc") - F.col("__first"))
     placed = placed.withColumn("__chunk", F.floor(F.col("__gp") / chunk))
     body = placed.withColumn("__copy", F.lit(False))

@@ -96,7 +96,7 @@ def time_split_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_day_split_at(spark: SparkSession, root: str) -> DataFrame:
-    feats = build_features(CleanInputs.read(spark, root)).train
+    feats = history_rows(CleanInputs.read(spark, root))
     return last_day_split(feats.select("id", "date")).select("id", "date", "side")
 
 

@@ -28,13 +28,14 @@ STORE_TEXT_COLUMNS = ("city", "state", "type")
 HOLIDAY_TEXT_COLUMNS = ("type", "locale", "locale_name", "description")
 
 
-def clean_train(raw: DataFrame) -> DataFrame:
+def clean_train(raw: DataFrame, columns: tuple[str, ...] = TRAIN_COLUMNS) -> DataFrame:
     """Whole-row repeats removed, then every row with a null dropped; no trimming.
 
     Null rows are filtered before the de-duplication shuffle (the result is the
-    same and the filter reaches the Parquet scan).
+    same and the filter reaches the Parquet scan).  Rows with equal ids are
+    copies, so a job that needs few ``columns`` shuffles only those and the id.
     """
-    return drop_exact_duplicates(drop_null_rows(raw.select(*TRAIN_COLUMNS)))
+    return drop_exact_duplicates(drop_null_rows(raw.select(*TRAIN_COLUMNS)).select(*dict.fromkeys(("id", *columns))))
 
 
 def clean_test(raw: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def oil_correlation(train: DataFrame, oil_raw: DataFrame) -> DataFrame:
 
 
 def _train(spark: SparkSession, root: str) -> DataFrame:
-    return clean_train(read_raw(spark, root, "train"))
+    return clean_train(read_raw(spark, root, "train"), ("date", "store_nbr", "sales", "onpromotion"))
 
 
 def _holidays(spark: SparkSession, root: str) -> DataFrame:
