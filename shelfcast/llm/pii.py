@@ -33,6 +33,8 @@ GIVEN_NAMES = (
     "Jean", "John", "Jorge", "Jose", "Juan", "Julia", "Karl", "Klaus", "Laura", "Linda", "Louis", "Lucia", "Luis", "Maria",
     "Marie", "Mark", "Mary", "Michael", "Miguel", "Olivia", "Paul", "Pedro", "Peter", "Pierre", "Robert", "Sarah", "Sofia",
     "Sophie", "Susan", "Thomas", "William")
+# Accented letters and the plain ones that the given names are listed with.
+ACCENTS = ("áàâäãéèêëíìîïóòôöõúùûüñçÁÉÍÓÚ", "aaaaaeeeeiiiiooooouuuuncAEIOU")
 TOP_DOMAINS = ("com", "de", "edu", "es", "fr", "gov", "io", "net", "org", "uk")
 CUES = r"\b(call|phone|tel|telephone|mobile|fax|mail|email|contact|reach|write to|name is|named|mr|mrs|ms|dr|signed|regards)\b"
 COUNTER_CUES = r"\b(order|invoice|id|isbn|version|total|serial|part|number of|code|page|sum)\b"
@@ -78,12 +80,14 @@ def fixed_spans(text: Column) -> dict[str, Column]:
 def candidates(text: Column) -> Column:
     """Spans that may be personal data beyond the fixed patterns."""
     any_value = lambda v: F.lit(True)
+    name = r"\p{Lu}[\p{Ll}\p{M}]++"
     at = F.rlike(text, F.lit(r"[(\[]at[)\]]"))
     return F.concat(
         kept_matches("address", text, r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++", at, any_value),
         kept_matches("number", text, r"(?<![A-Za-z0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![A-Za-z0-9])",
                      F.rlike(text, F.lit("[0-9]{3}[ .-][0-9]{4}")), any_value),
-        kept_matches("person", text, r"\b[A-Z][a-z]++ [A-Z][a-z]++\b", F.rlike(text, F.lit(rf"\b(?:{'|'.join(GIVEN_NAMES)}) [A-Z]")), any_value))
+        # A capitalised cue word, as in "Contact Ana Ruiz", is not part of the name.
+        kept_matches("person", text, rf"(?<![\p{{L}}\p{{M}}\p{{N}}_])(?!(?i:{CUES})){name} {name}(?![\p{{L}}\p{{M}}\p{{N}}_])", F.lit(True), any_value))
 
 
 def with_evidence(text: Column, spans: Column) -> Column:
@@ -92,14 +96,15 @@ def with_evidence(text: Column, spans: Column) -> Column:
     def evidence(s: Column) -> Column:
         before = lower_ascii(F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))))
         value = s["value"]
-        in_lists = F.split(value, " ")[0].isin(*GIVEN_NAMES) | F.regexp_extract(lower_ascii(value), "([a-z]+)$", 1).isin(*TOP_DOMAINS)
+        in_lists = F.translate(F.split(value, " ")[0], *ACCENTS).isin(*GIVEN_NAMES) | F.regexp_extract(lower_ascii(value), "([a-z]+)$", 1).isin(*TOP_DOMAINS)
         votes = (s["kind"] != "person", in_lists, F.rlike(before, F.lit(CUES)), ~F.rlike(before, F.lit(COUNTER_CUES)))
-        shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]", "9")
-        features = (s["kind"], F.concat(F.lit("shape "), shape), F.concat(F.lit("listed "), in_lists.cast("string")),
+        shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, r"[\p{Ll}\p{M}]+", "a"), r"\p{Lu}+", "A"), "[0-9]", "9")
+        # All names have one shape; as a feature it would count their kind twice.
+        features = (s["kind"], F.when(s["kind"] != "person", F.concat(F.lit("shape "), shape)), F.concat(F.lit("listed "), in_lists.cast("string")),
                     F.concat(F.lit("after "), F.regexp_extract(before, r"([^ ]+)[^a-z]*$", 1)))
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
                         F.array(*[v.cast("int") for v in votes]).alias("votes"),
-                        F.array(*[F.pmod(F.xxhash64(f), F.lit(BUCKETS)).cast("int") for f in features]).alias("features"))
+                        F.transform(F.array_compact(F.array(*features)), lambda f: F.pmod(F.xxhash64(f), F.lit(BUCKETS)).cast("int")).alias("features"))
 
     return F.transform(spans, evidence)
 
