@@ -4,7 +4,9 @@ Fixed patterns (assignments to password-like names, access key ids, long
 hexadecimal strings) are always reported.  Other random-looking tokens are
 only credentials if few own them: every candidate's hash is counted over the
 whole corpus by distinct documents and distinct owners.  A value that many
-owners publish is a copied example; one that a single owner has looks live.
+owners publish, or that stands in many different documents of one owner, is a
+copied example; any other looks live.  Copies of a document count once, so a
+secret doesn't turn into an example when its document is copied.
 
 Defined results for odd input: a null text is an empty text and has no spans;
 a null owner counts as one owner; repeated rows give repeated results; an
@@ -25,6 +27,8 @@ LEARNED_KINDS = ("key", "login", "random")
 
 # From this many distinct owners on, a value is a copied example.
 EXAMPLE_OWNERS = 3
+# The same for distinct documents, as one owner may stand for many authors; a few are one author's own.
+EXAMPLE_DOCUMENTS = 10
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 # Kind -> pattern, group that holds the secret itself.
@@ -77,24 +81,23 @@ def secret_hash(value: Column, pattern: str, group: int) -> Column:
 def candidates(docs: DataFrame, owner: str) -> DataFrame:
     """Per document the ``base`` spans and ``maybe`` spans that don't overlap them, with value hashes."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", F.col(owner).alias("owner"),
+    found = docs.select("doc_id", F.col(owner).alias("owner"), F.xxhash64(text).alias("document"),
                         F.concat(*[spans_of(k, text) for k in FIXED_KINDS]).alias("base"),
                         F.concat(*[spans_of(k, text) for k in LEARNED_KINDS]).alias("maybe"))
     apart = F.filter("maybe", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return cut_lineage(found.select("doc_id", "owner", "base", apart.alias("maybe")))  # positions only; the texts are read once
+    return cut_lineage(found.select("doc_id", "owner", "document", "base", apart.alias("maybe")))  # positions only; the texts are read once
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """Documents and distinct owners of every candidate hash, counted in two steps so that no hash meets in one task."""
+    """Distinct documents and distinct owners of every candidate hash, counted in steps so that no hash meets in one task."""
     hashes = F.array_distinct(F.transform(F.concat("base", "maybe"), lambda s: s["hash"]))
-    return (found.select("owner", F.explode(hashes).alias("hash"))
-            .groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("documents"))
-            .groupBy("hash").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("owners")))
+    return (found.select(F.struct("owner").alias("owner"), "document", F.explode(hashes).alias("hash"))  # a null in a struct counts
+            .groupBy("hash").agg(F.count_distinct("document").alias("documents"), F.count_distinct("owner").alias("owners")))
 
 
 def live_hashes(found: DataFrame) -> DataFrame:
-    """Per document with any, the ``live`` hashes: values of fewer than ``EXAMPLE_OWNERS`` owners."""
-    own = ownership(found).where(F.col("owners") < EXAMPLE_OWNERS).select("hash")
+    """Per document with any, the ``live`` hashes: values of fewer than ``EXAMPLE_OWNERS`` owners and ``EXAMPLE_DOCUMENTS`` documents."""
+    own = ownership(found).where((F.col("owners") < EXAMPLE_OWNERS) & (F.col("documents") < EXAMPLE_DOCUMENTS)).select("hash")
     hashes = F.array_distinct(F.transform(F.concat("base", "maybe"), lambda s: s["hash"]))
     return found.select("doc_id", F.explode(hashes).alias("hash")).join(own, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("live"))
 
