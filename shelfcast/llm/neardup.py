@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.graph import connected, packed
 from shelfcast.llm.text import columns_of
 from shelfcast.llm.wordhash import BLANK, BASE, scramble, window_hashes, word_blocks
 from shelfcast.operators.joins import join_small
@@ -105,33 +106,6 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component`` (smallest node reachable) for every node with a link.
-
-    Each step ties all neighbours of a node to the smallest of them, first the
-    larger neighbours and then the smaller ones, until every component is a
-    star around its smallest node; that takes about the logarithm of its
-    longest path.  Minima are combined before the shuffle, and no
-    neighbourhood is ever collected.
-    """
-
-    def tied(edges: DataFrame, larger: bool) -> DataFrame:
-        if larger:
-            edges = edges.union(edges.select("b", "a"))
-        lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-        joined = edges.join(lowest, "a").select("a", "b", F.least("a", "low").alias("low"))
-        out = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")) if larger else joined.select("b", "low").union(joined.select("a", "low")).toDF("a", "b")
-        return out.where("a != b").distinct()
-
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    while True:
-        edges = cut_lineage(tied(tied(edges, larger=True), larger=False))
-        ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
-        if ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
-            break  # every node is tied to one that isn't tied to another
-    return cut_lineage(edges.toDF("doc_id", "component").union(edges.select("b", "b").distinct()))
-
-
 def bucket_members(signed: DataFrame) -> DataFrame:
     """``bucket`` and ``doc_id`` for every band key that several documents share."""
     members = signed.select(F.explode("bands").alias("bucket"), "doc_id")
@@ -169,7 +143,7 @@ def pairs_by_prefix(placed: DataFrame, sets: DataFrame, threshold: float) -> Dat
     # Shingles without another owner are the rarest of all; they only push the others back.
     ranked = docs.select("doc_id", "component", "n").join(rare, "doc_id").withColumn("skipped", F.col("n") - F.size("shared"))
     longest = F.floor((1 - threshold) * F.col("n") + 1e-9).cast("int") + 1 - F.col("skipped")
-    prefix = cut_lineage(ranked.where(longest > 0).select("doc_id", "component", "n", "skipped", F.posexplode(F.slice("shared", F.lit(1), longest)).alias("at", "s"))
+    prefix = packed(ranked.where(longest > 0).select("doc_id", "component", "n", "skipped", F.posexplode(F.slice("shared", F.lit(1), longest)).alias("at", "s"))
                          .select("doc_id", "component", "n", (F.col("at") + F.col("skipped")).alias("at"), "s.shingle"))
     left, right = prefix.toDF("a", "component_a", "n_a", "at_a", "shingle"), prefix.toDF("b", "component_b", "n_b", "at_b", "shingle")
     shared = F.ceil(threshold / (1 + threshold) * (F.col("n_a") + F.col("n_b")) - 1e-9)
@@ -185,7 +159,7 @@ def link_classes(docs: DataFrame, folded: DataFrame, width: int, threshold: floa
     large groups in few comparisons; whatever is still apart is settled
     exactly by prefixes.
     """
-    members = cut_lineage(bucket_members(folded))
+    members = packed(bucket_members(folded))
     sets = cut_lineage(shingle_sets(join_small(docs, members.select("doc_id").distinct(), "doc_id", "left_semi"), width))
     member = F.struct("doc_id", "component")
     links, nodes = None, None
@@ -198,10 +172,10 @@ def link_classes(docs: DataFrame, folded: DataFrame, width: int, threshold: floa
             pairs = pairs_with_centre(placed.join(degree, "doc_id", "left"), F.max_by(member, F.struct(F.coalesce("degree", F.lit(0)), "doc_id")))
         else:
             pairs = pairs_by_prefix(placed, sets, threshold)
-        found = cut_lineage(similar(pairs, sets, threshold))
+        found = packed(similar(packed(pairs), sets, threshold))
         links = found if links is None else links.union(found)
         if not found.isEmpty():
-            nodes = connected(links)
+            nodes = connected(links).withColumnRenamed("node", "doc_id")
     return nodes
 
 
@@ -209,20 +183,28 @@ def components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataF
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest document reachable over links) of every document."""
     signed = cut_lineage(signatures(docs, width, threshold))  # the only pass over all texts
     classes = signed.groupBy("key1", "key2").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    copies = cut_lineage(signed.select("doc_id", "key1", "key2").join(classes, ["key1", "key2"]).where("doc_id != first").select("doc_id", "first"))
+    copies = packed(join_small(signed.select("doc_id", "key1", "key2"), classes, ["key1", "key2"], "inner").where("doc_id != first").select("doc_id", "first"))
     folded = join_small(signed.select("doc_id", "bands"), copies.select("doc_id"), "doc_id", "left_anti")
     nodes = link_classes(docs, folded, width, threshold)
-    placed = signed.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
+    placed = join_small(signed.select("doc_id", "n_shingles"), copies, "doc_id").withColumn("first", F.coalesce("first", "doc_id"))
     if nodes is not None:
-        placed = placed.join(nodes.select(F.col("doc_id").alias("first"), "component"), "first", "left")
+        placed = join_small(placed, nodes.select(F.col("doc_id").alias("first"), "component"), "first")
         placed = placed.withColumn("first", F.coalesce("component", "first"))
     return placed.select("doc_id", "n_shingles", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One document of every component, the one with the smallest ``doc_id``; columns stay as they are."""
+    """One document of every component, the one with the smallest ``doc_id``; columns stay as they are.
+
+    Of rows that repeat a ``doc_id`` one stays; rows without one stay all.
+    """
     extra = components(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    return join_small(docs, extra, "doc_id", "left_anti").select(*columns_of(docs).values())
+    kept = join_small(docs, extra, "doc_id", "left_anti").select(*columns_of(docs).values())
+    repeated = packed(kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    return join_small(kept, repeated, "doc_id", "left_anti").select(*kept.columns).union(
+        join_small(kept, repeated, "doc_id", "left_semi").select(*kept.columns).dropDuplicates(["doc_id"]))
 
 
 def near_duplicates_at(spark: SparkSession, root: str) -> DataFrame:
