@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.plans import job
 from shelfcast.plans.cleaning import clean_train
 from shelfcast.plans.exploration import daily_total, daily_total_at
-from shelfcast.plans.trees import BoostingParams
+from shelfcast.operators.boosting import BoostingParams
 from shelfcast.sources.tables import MissingTablesError, RAW_SCHEMAS, read_raw
 from shelfcast.streaming.daily_total import read_daily_total, run_daily_total, streaming_daily_total_at
 
@@ -60,7 +60,7 @@ def test_missing_tables_fail_before_reading(spark, data_dir, tmp_path):
 
 def test_forecast_job_writes_every_output(spark, data_dir, tmp_path):
     out = str(tmp_path / "out")
-    quick = BoostingParams(max_rounds=4, first_block=4, patience=2)
+    quick = BoostingParams(max_rounds=4, patience=2)
     comparison = job.forecast_job(spark, f"{data_dir}/sf0.001", out, params=quick).collect()
     assert [r.model for r in comparison] == ["Naive (lag-7)", "28-day moving average", "GBT", "SARIMA", "GBT (aggregated)"]
     assert all(r.rmsle is not None and r.rmsle >= 0 for r in comparison)
