@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import stats
-from shelfcast.sources.tables import PROFILED_TABLES, read_all, read_raw
+from shelfcast.sources.tables import PROFILED_TABLES, read_all, read_raw, require_tables
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -37,7 +37,8 @@ def null_counts_at(spark: SparkSession, root: str) -> DataFrame:
 
 def table_info_at(spark: SparkSession, root: str) -> DataFrame:
     """Columns with type and non-null count, and row counts, of each raw table."""
-    return _union([stats.table_info(df, n) for n, df in _profiled(spark, root).items()])
+    require_tables(spark, root, PROFILED_TABLES)
+    return _union([stats.table_info(read_raw(spark, root, n, as_delivered=True), n) for n in PROFILED_TABLES])
 
 
 def describe_numeric_at(spark: SparkSession, root: str) -> DataFrame:

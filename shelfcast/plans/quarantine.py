@@ -10,7 +10,7 @@ from shelfcast.plans.cleaning import TEST_COLUMNS, TRAIN_COLUMNS
 from shelfcast.sources.tables import read_raw
 from shelfcast.sources.warehouse import default_store, write_table
 
-CELL = ("day", "store_nbr", "family")
+CELL = ("__day", "store_nbr", "family")
 
 
 def problems(raw: DataFrame, stores: DataFrame, day: Column) -> DataFrame:
@@ -18,27 +18,27 @@ def problems(raw: DataFrame, stores: DataFrame, day: Column) -> DataFrame:
 
     ``day`` reads the row's date; text that it can't read is a problem too.
     """
-    rows = raw.dropDuplicates(["id"]).withColumn("day", day)
+    rows = raw.dropDuplicates(["id"]).withColumn("__day", day)
     missing = F.lit(False)
     for c in raw.columns:
-        missing |= F.col(c).isNull()
+        missing |= F.col(f"`{c}`").isNull()
     found = [rows.where(missing).withColumn("problem", F.lit("missing value")),
-             rows.where(F.col("date").isNotNull() & F.col("day").isNull()).withColumn("problem", F.lit("unreadable date")),
+             rows.where(F.col("date").isNotNull() & F.col("__day").isNull()).withColumn("problem", F.lit("unreadable date")),
              rows.join(stores.select("store_nbr"), "store_nbr", "left_anti").withColumn("problem", F.lit("unknown store"))]
     repeated = rows.groupBy(*CELL).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")  # null dates and families never join
     found.append(rows.join(repeated, list(CELL), "left_semi").withColumn("problem", F.lit("repeated cell")))
     result = found[0]
     for other in found[1:]:
         result = result.unionByName(other)
-    return result.drop("day")
+    return result.drop("__day")
 
 
 def quarantine(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Stores the rows with problems, one table per input, and returns table, id and problem of each."""
+    """Stores the rows with problems and all their columns, one table per input, and returns table, id and problem of each."""
     stores = read_raw(spark, root, "stores")
-    days = {"train": (TRAIN_COLUMNS, F.col("date")), "test": (TEST_COLUMNS, parse_iso_date("date"))}
-    listed = [spark.read.parquet(write_table(problems(read_raw(spark, root, name).select(*columns), stores, day), store, f"{name}_quarantine"))
-              .select(F.lit(name).alias("table_name"), "id", "problem") for name, (columns, day) in days.items()]
+    days = {"train": F.col("date"), "test": parse_iso_date("date")}
+    listed = [spark.read.parquet(write_table(problems(read_raw(spark, root, name), stores, day), store, f"{name}_quarantine"))
+              .select(F.lit(name).alias("table_name"), "id", "problem") for name, day in days.items()]
     return listed[0].union(listed[1])
 
 

@@ -8,6 +8,9 @@ the same code works on local disks, HDFS or object stores.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +82,8 @@ CSV_NULL_TOKENS = (
 
 # A quote inside a quoted field is doubled, and a field may contain line breaks.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+# Header lines read at a time.
+HEADER_READERS = 16
 
 
 class MissingTablesError(FileNotFoundError):
@@ -93,10 +98,31 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV files, each read by its own header line; columns are united by normalised name.
+
+    Only header lines are read here, side by side; files with the same one
+    then share a scan.
+    """
+    reader = spark.read.options(**CSV_OPTIONS)
+    whole = reader.csv(path)
+    files = [unquote(f) for f in whole.inputFiles()]
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(lambda f: tuple(reader.csv(f).columns), files)) if len(files) > 1 else []
+    if len(set(headers)) < 2:
+        return whole
+    names = {normalize_header(c): c for c in reversed([c for h in headers for c in h])}  # as first delivered
+    parts = []
+    for header in dict.fromkeys(headers):
+        part = normalize_columns(reader.csv([f for f, own in zip(files, headers) if own == header]))
+        parts.append(part.toDF(*[names[c] for c in part.columns]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     """A table with its delivered headers; headers that differ only in case are reported as a collision."""
     try:
-        return spark.read.parquet(path) if fmt == "parquet" else spark.read.options(**CSV_OPTIONS).csv(path)
+        return spark.read.parquet(path) if fmt == "parquet" else _read_csv(spark, path)
     except AnalysisException as e:
         if e.getCondition() == "COLUMN_ALREADY_EXISTS":
             raise ValueError(f"{path}: two columns normalise to the same name: {e.getMessageParameters()['columnName']}") from e
@@ -157,11 +183,15 @@ def _typed_from_csv(df: DataFrame, schema: StructType, lenient: bool = False) ->
     return df.select(*cols)
 
 
-def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table, Parquet as delivered or header CSV typed by name; headers normalised, known columns first and in order."""
+def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet", as_delivered: bool = False) -> DataFrame:
+    """One raw table, Parquet as delivered or header CSV typed by name; headers normalised.
+
+    Known columns come first and in order, or all ``as_delivered``.
+    """
     df = normalize_columns(_open(spark, table_path(root, name, fmt), fmt))
-    known = [c for c in RAW_SCHEMAS[name].names if c in df.columns]
-    df = df.select(*known, *[c for c in df.columns if c not in known])
+    if not as_delivered:
+        known = [c for c in RAW_SCHEMAS[name].names if c in df.columns]
+        df = df.select(*known, *[c for c in df.columns if c not in known])
     return df if fmt == "parquet" else _typed_from_csv(df, RAW_SCHEMAS[name], lenient=name in LENIENT_TABLES)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.plans import cleaning, reports
 from shelfcast.plans.job import load_clean_store
 from shelfcast.sources.tables import TABLE_NAMES, header_map, read_raw
-from shelfcast.sources.warehouse import open_tables, read_csv, export_csv, write_table
+from shelfcast.sources.warehouse import open_tables, read_csv, export_csv, read_table, write_table
 
 
 def _write(path, text):
@@ -67,7 +67,7 @@ def test_jobs_read_csv_feeds(spark, data_dir, tmp_path):
     load_clean_store(spark, str(tmp_path / "feed"), str(tmp_path / "from_csv"), fmt="csv")
     load_clean_store(spark, root, str(tmp_path / "from_parquet"))
     for name in TABLE_NAMES:
-        a, b = (spark.read.parquet(f"{tmp_path}/{kind}/{name}") for kind in ("from_csv", "from_parquet"))
+        a, b = (read_table(spark, f"{tmp_path}/{kind}", name) for kind in ("from_csv", "from_parquet"))
         assert a.dtypes == b.dtypes and a.count() == b.count()
         assert a.exceptAll(b).count() == 0, name
 

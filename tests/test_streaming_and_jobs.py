@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -65,7 +66,7 @@ def test_forecast_job_writes_every_output(spark, data_dir, tmp_path):
     assert [r.model for r in comparison] == ["Naive (lag-7)", "28-day moving average", "GBT", "SARIMA", "GBT (aggregated)"]
     assert all(r.rmsle is not None and r.rmsle >= 0 for r in comparison)
     for name in ("train", "test", "stores", "oil", "holidays_events", "transactions"):
-        assert os.path.exists(f"{out}/cleaned/{name}/_SUCCESS")
+        assert len(glob.glob(f"{out}/cleaned/{name}/version=*/_SUCCESS")) == 1
     for name in job.REPORT_NAMES:
         assert os.path.exists(f"{out}/reports/{name}/_SUCCESS")
     written = spark.read.option("header", True).csv(f"{out}/model_comparison")
