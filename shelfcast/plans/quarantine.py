@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
 from shelfcast.plans.cleaning import TEST_COLUMNS, TRAIN_COLUMNS
+from shelfcast.session import scratch_path
 from shelfcast.sources.tables import read_raw
 from shelfcast.sources.warehouse import default_store, write_table
 
@@ -35,10 +36,14 @@ def problems(raw: DataFrame, stores: DataFrame, day: Column) -> DataFrame:
 
 def quarantine(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Stores the rows with problems and all their columns, one table per input, and returns table, id and problem of each."""
-    stores = read_raw(spark, root, "stores")
-    days = {"train": F.col("date"), "test": parse_iso_date("date")}
-    listed = [spark.read.parquet(write_table(problems(read_raw(spark, root, name), stores, day), store, f"{name}_quarantine"))
-              .select(F.lit(name).alias("table_name"), "id", "problem") for name, day in days.items()]
+    stores, listed = read_raw(spark, root, "stores"), []
+    for name, day in {"train": F.col("date"), "test": parse_iso_date("date")}.items():
+        # The result reads a copy of its own, so it stays whole when a later run replaces the stored table.
+        own = scratch_path(spark, f"{name}-quarantine")
+        problems(read_raw(spark, root, name), stores, day).write.parquet(own)
+        found = spark.read.parquet(own)
+        write_table(found, store, f"{name}_quarantine")
+        listed.append(found.select(F.lit(name).alias("table_name"), "id", "problem"))
     return listed[0].union(listed[1])
 
 

@@ -1,4 +1,4 @@
-"""Deliveries in several files, stored versions, and windows of the backtest."""
+"""Deliveries in several files, stored problems, and windows of the backtest."""
 
 from __future__ import annotations
 
@@ -41,7 +41,8 @@ def test_quarantine_results_outlive_a_second_run(spark, data_dir, tmp_path):
     first = quarantine(spark, str(tmp_path), f"{tmp_path}/store")
     second = quarantine(spark, str(tmp_path), f"{tmp_path}/store")
     assert first.count() == second.count() > 0
-    assert "feed" in spark.read.parquet(f"{tmp_path}/store/train_quarantine").columns
+    stored = [spark.read.parquet(f"{tmp_path}/store/{name}_quarantine") for name in ("train", "test")]
+    assert "feed" in stored[0].columns and sum(table.count() for table in stored) == second.count()
 
 
 def test_backtest_windows_follow_each_other(spark, data_dir):
