@@ -14,40 +14,42 @@ the search and kept by ``decontaminate``.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.fmindex import FMIndex
+from shelfcast.llm.parts import read_part, store_parts
 from shelfcast.llm.text import columns_of, digest
 from shelfcast.llm.wordhash import PUNCTUATED, Block, word_blocks
 from shelfcast.operators.joins import join_small
+from shelfcast.session import cut_lineage
 
 PHRASE_WORDS = 13
-# Words per index, and benchmark items that are searched in one pass over the corpus.
+# Words per index, and phrases that a task holds at a time.
 SHARD_WORDS = 1 << 20
-PASS_ITEMS = 20_000
+PART_PHRASES = 400_000
+# Phrases cut from a long item at a time.
+CUT_PHRASES = 1 << 16
 
 HITS = "array<struct<word:int,end_word:int,start:int,end:int>>"
 
 
 class Phrases:
-    """Distinct phrases of some benchmark items: a sorted vocabulary, phrases as word numbers, and the items of each."""
-
-    def __init__(self, items: list[tuple[str, str | None]]):
-        owners = defaultdict(set)
-        for block in word_blocks(pa.array([text for _, text in items], pa.string()), PUNCTUATED):
-            for i, (a, b) in enumerate(zip(block.splits[:-1], block.splits[1:]), block.first):
-                for start in range(a, max(a + 1, b - PHRASE_WORDS + 1)) if b > a else ():
-                    owners[tuple(block.hash[start:min(b, start + PHRASE_WORDS)].tolist())].add(items[i][0])
-        self.vocabulary = np.unique(np.array([w for phrase in owners for w in phrase], np.uint64))
-        by_length = defaultdict(list)
-        for phrase in owners:
-            by_length[len(phrase)].append(phrase)
-        self.groups = [(self.number(np.array(group, np.uint64)), [sorted(owners[p]) for p in group]) for group in by_length.values()]
+    """One part of the benchmark's phrases: a sorted vocabulary, phrases as word numbers by length, and the item of each."""
+
+    def __init__(self, words: pa.ListArray, items: np.ndarray):
+        lengths, flat = pc.list_value_length(words).to_numpy(), words.flatten().to_numpy().view(np.uint64)
+        starts = np.cumsum(lengths) - lengths
+        self.vocabulary, self.groups = np.unique(flat), []
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            self.groups.append((self.number(flat[starts[rows][:, None] + np.arange(length)]), items[rows]))
 
     def number(self, words: np.ndarray) -> np.ndarray:
         """2 and up for words of the vocabulary, 1 for all others."""
@@ -57,8 +59,33 @@ class Phrases:
         return np.where(self.vocabulary[at] == words, at + 2, 1)
 
 
-def occurrences(phrases: Phrases, blocks: list[Block]) -> Iterator[tuple[np.ndarray, int, list[list[str]]]]:
-    """Per phrase length: first words of all occurrences in the shard, the length, and the items of each occurrence.
+@lru_cache(maxsize=1)
+def read_phrases(path: str, part: int) -> Phrases:
+    table = read_part(path, part)
+    return Phrases(table["words"].combine_chunks(), table["item"].to_numpy())
+
+
+def cut_phrases(benchmark: DataFrame) -> DataFrame:
+    """``words`` (hashes) and ``item`` of every distinct phrase of every item."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("item").to_pylist()
+            for block in word_blocks(batch.column("text"), PUNCTUATED):
+                for name, a, b in zip(names[block.first:], block.splits[:-1], block.splits[1:]):
+                    for start in range(a, max(a + 1, b - PHRASE_WORDS + 1) if b > a else a, CUT_PHRASES):
+                        words = block.hash[start:min(b, start + CUT_PHRASES + PHRASE_WORDS - 1)]
+                        runs = np.lib.stride_tricks.sliding_window_view(words, min(PHRASE_WORDS, len(words)))
+                        ends = np.arange(len(runs) + 1, dtype=np.int32) * runs.shape[1]
+                        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, runs.ravel().view(np.int64)),
+                                                          pa.array([name] * len(runs), pa.string())], ["words", "item"])
+
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
+    return items.mapInArrow(cut, "words array<long>, item string").distinct()
+
+
+def occurrences(phrases: Phrases, blocks: list[Block]) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Per phrase length: first words of all occurrences in the shard, the length, and the item of each occurrence.
 
     Runs of words that no phrase has, and ends of texts, are one symbol each.
     """
@@ -77,25 +104,26 @@ def occurrences(phrases: Phrases, blocks: list[Block]) -> Iterator[tuple[np.ndar
     for group, owners in phrases.groups:
         if group.max() >= len(index.first) - 1:  # the shard lacks the last words of the vocabulary
             present = np.flatnonzero(group.max(1) < len(index.first) - 1)
-            group, owners = group[present], [owners[i] for i in present]
+            group, owners = group[present], owners[present]
         if not len(group):
             continue
         low, high = index.search(group)
         counts = high - low
         rows = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        yield where[index.locate(rows)], group.shape[1], [owners[i] for i in np.repeat(np.arange(len(group)), counts)]
+        yield where[index.locate(rows)], group.shape[1], np.repeat(owners, counts)
 
 
-def shard_hits(phrases: Phrases, blocks: list[Block]) -> tuple[list[int], list[list[dict]], list[list[str]]]:
+def shard_hits(parts: Iterable[Phrases], blocks: list[Block]) -> tuple[list[int], list[list[dict]], list[list[str]]]:
     """Per text of the shard: number of words, merged hit spans, and items found."""
     totals = np.concatenate([np.diff(b.splits) for b in blocks])
     splits = np.concatenate([[0], np.cumsum(totals)])
     change, items = np.zeros(splits[-1] + 1, np.int64), defaultdict(set)
-    for first, length, owners in occurrences(phrases, blocks):
-        np.add.at(change, first, 1)
-        np.add.at(change, first + length, -1)
-        for text, names in zip((np.searchsorted(splits, first, "right") - 1).tolist(), owners):
-            items[text].update(names)
+    for phrases in parts:
+        for first, length, owners in occurrences(phrases, blocks):
+            np.add.at(change, first, 1)
+            np.add.at(change, first + length, -1)
+            for text, name in zip((np.searchsorted(splits, first, "right") - 1).tolist(), owners):
+                items[text].add(name)
     hit = np.cumsum(change)[:-1] > 0
     spans, text = [[] for _ in totals], 0
     for block in blocks:
@@ -110,13 +138,13 @@ def shard_hits(phrases: Phrases, blocks: list[Block]) -> tuple[list[int], list[l
     return totals.tolist(), spans, [sorted(items.get(t, ())) for t in range(len(totals))]
 
 
-def search_corpus(docs: DataFrame, phrases: Phrases) -> DataFrame:
-    """``doc_id``, ``n_words``, ``hits`` and ``items`` of every document, for one set of phrases."""
+def search_corpus(docs: DataFrame, path: str, parts: int) -> DataFrame:
+    """``doc_id``, ``n_words``, ``hits`` and ``items`` of every document, for the phrases stored in ``parts`` parts."""
     hit_type = pa.list_(pa.struct([(c, pa.int32()) for c in ("word", "end_word", "start", "end")]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(ids: pa.Array, blocks: list[Block]) -> pa.RecordBatch:
-            words, hits, items = shard_hits(phrases, blocks)
+            words, hits, items = shard_hits((read_phrases(path, k) for k in range(parts)), blocks)
             return pa.RecordBatch.from_arrays([ids.slice(blocks[0].first, len(words)), pa.array(words, pa.int64()), pa.array(hits, hit_type),
                                                pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "hits", "items"])
 
@@ -138,25 +166,14 @@ def search_corpus(docs: DataFrame, phrases: Phrases) -> DataFrame:
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: number of words, hit words, hit spans, items found and ``contaminated`` (5% of the words or more are hit).
 
-    A benchmark of any size is searched in passes of ``PASS_ITEMS`` items.
+    The phrases of a benchmark of any size are stored in parts; each task
+    searches its shards part by part, so the corpus is read once.
     """
-    passes, items = [], []
-    for row in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").toLocalIterator():
-        items.append(tuple(row))
-        if len(items) == PASS_ITEMS:
-            passes.append(search_corpus(docs, Phrases(items)))
-            items = []
-    found = search_corpus(docs, Phrases(items)) if items or not passes else passes.pop()
-    if passes:
-        for other in passes:
-            found = found.union(other)
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
-                                            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
-    n_hit = F.aggregate("hits", start, lambda a, h: F.struct(  # spans of different passes may overlap
-        F.greatest(a["end"], h["end_word"]).alias("end"),
-        (a["n"] + F.greatest(h["end_word"] - F.greatest(a["end"], h["word"]), F.lit(0))).alias("n")), lambda a: a["n"]).cast("long")
-    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "hits", "items").withColumn(
+    phrases = cut_lineage(cut_phrases(benchmark))
+    parts = -(-phrases.count() // PART_PHRASES)
+    path = store_parts(phrases.withColumn("part", F.pmod(F.xxhash64("words", "item"), F.lit(max(parts, 1)))), "phrases")
+    n_hit = F.aggregate("hits", F.lit(0), lambda n, h: n + h["end_word"] - h["word"]).cast("long")
+    return search_corpus(docs, path, parts).select("doc_id", "n_words", n_hit.alias("n_hit"), "hits", "items").withColumn(
         "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 

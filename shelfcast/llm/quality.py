@@ -2,8 +2,10 @@
 
 Fixed cut-offs that suit one source throw away good text of another.  Here
 every document is measured once; mergeable quantile sketches of the measured
-rates are built per (language, source), merged upwards for small groups, and
-turned into limits that are joined back to the measurements.
+rates are built per (language, source), merged upwards, and turned into
+limits that are joined back to the measurements.  A group's limits lean on
+those of its language, and these on the whole corpus, the more the fewer
+documents it has.
 
 Defined results for odd input: a null text has no words and fails the base
 rule; null languages and sources form groups of their own; an empty table
@@ -22,8 +24,8 @@ from shelfcast.session import cut_lineage
 
 MIN_WORDS = 50
 REPEAT_WINDOW = 3
-# Documents a group needs before its own sketch is trusted.
-MIN_GROUP = 200
+# Documents whose weight the wider group's limits have beside a group's own documents.
+WIDER_DOCS = 200
 SKETCH_K = 1000
 # A limit lies this many interquartile ranges above the upper quartile ...
 FENCE = 3.0
@@ -81,8 +83,9 @@ def measure(docs: DataFrame) -> DataFrame:
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Limit of every rate per (language, source), from quantile sketches.
 
-    Groups under ``MIN_GROUP`` documents take the merged sketch of their
-    language, and languages under it that of the whole corpus.
+    The limit is the mean of the group's own and its language's, weighed by the
+    group's documents against ``WIDER_DOCS``; a language's likewise leans on
+    that of the whole corpus.
     """
     sketches = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"),
@@ -101,9 +104,14 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     own = sketches.select("lang", "source", *limits(sketches, "own"))
     lang = by_lang.select(F.col("lang").alias("of_lang"), *limits(by_lang, "wide"))
     every = overall.where("n > 0").select(*limits(overall, "all"))  # one row
-    chosen = F.when(F.col("own.n") >= MIN_GROUP, F.col("own")).when(F.col("wide.n") >= MIN_GROUP, F.col("wide")).otherwise(F.col("all"))
+
+    def blend(c: str) -> Column:
+        def lean(near: str, far: Column) -> Column:
+            return (F.col(f"{near}.n") * F.col(f"{near}.{c}") + WIDER_DOCS * far) / (F.col(f"{near}.n") + WIDER_DOCS)
+        return lean("own", lean("wide", F.col(f"all.{c}"))).alias(c)
+
     return (own.join(lang, own["lang"].eqNullSafe(lang["of_lang"])).join(F.broadcast(every))
-            .select("lang", "source", chosen.alias("limit")))
+            .select("lang", "source", F.struct(*[blend(c) for c in RATES]).alias("limit")))
 
 
 def judge(docs: DataFrame) -> DataFrame:
