@@ -178,6 +178,23 @@ def densify_dates(df: DataFrame, date: str, value_cols: Sequence[str]) -> DataFr
     return days.join(df.select(date, *value_cols), on=date, how="left")
 
 
+def fill_days(df: DataFrame, keys: Sequence[str], date: str, value: str, newest: str) -> DataFrame:
+    """``keys``, ``date``, ``value`` and ``filled``: one row per series and day, from each series' own first to its last day.
+
+    Of several rows on a day, the one with the highest ``newest`` counts.
+    Every row brings along the missing days up to the next one, so there is
+    one shuffle and no join with a calendar.
+    """
+    w = series_window(keys, [date, newest])
+    next_date, next_value = F.lead(date).over(w), F.lead(value).over(w)
+    valid = df.withColumn("__next", next_date).where(F.col("__next").isNull() | (F.col("__next") != F.col(date)))
+    spans = valid.withColumn("__value", next_value).withColumn("__days", F.coalesce(F.datediff("__next", date), F.lit(1)))
+    days = spans.withColumn("__day", F.explode(F.sequence(F.lit(0), F.col("__days") - 1)))
+    line = F.col(value) + (F.col("__value") - F.col(value)) * F.col("__day") / F.col("__days")
+    return days.select(*keys, F.date_add(date, F.col("__day")).alias(date),
+                       F.when(F.col("__day") == 0, F.col(value)).otherwise(line).alias(value), (F.col("__day") > 0).alias("filled"))
+
+
 def step_index(df: DataFrame, date: str, keys: Sequence[str] = (), name: str = "step") -> DataFrame:
     """Number rows 1, 2, ... by ascending date within each series."""
     w = series_window(keys, [date])
