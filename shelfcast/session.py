@@ -38,6 +38,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
     spark = builder.getOrCreate()
     if not spark.conf.get(CHECKPOINT_KEY, None):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder that all executors share")
         # A running session no longer takes this setting, but the builder passes it on.
         spark = builder.config(CHECKPOINT_KEY, tempfile.mkdtemp(prefix="shelfcast-ckpt-")).getOrCreate()
     return spark
