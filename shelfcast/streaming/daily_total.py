@@ -23,14 +23,17 @@ from shelfcast.session import scratch_path
 from shelfcast.sources.tables import RAW_SCHEMAS, require_tables, table_path
 
 
-def daily_total_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming per-date totals of clean sales rows from ``source``: a Parquet file, or a folder of them at any depth."""
+def clean_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sales rows without nulls and re-sent copies from ``source``: a Parquet file, or a folder of them at any depth."""
     reader = spark.readStream.schema(RAW_SCHEMAS["train"]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source)
-    clean = raw.dropna(how="any").dropDuplicates(["id"])
-    return clean.groupBy("date").agg(F.sum("sales").cast("double").alias("sales"))
+    return reader.parquet(source).dropna(how="any").dropDuplicates(["id"])
+
+
+def daily_total_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming per-date totals of clean sales rows."""
+    return clean_sales_stream(spark, source, max_files_per_trigger).groupBy("date").agg(F.sum("sales").cast("double").alias("sales"))
 
 
 def run_daily_total(spark: SparkSession, source: str, sink: str, checkpoint: str,
