@@ -1,10 +1,14 @@
 """Seasonal ARIMA fits for many series at once.
 
 The likelihood of one short series is far cheaper than the Python steps that
-compute it.  Here every step works on all series of a batch together: one Kalman
-filter runs over arrays with a row per series, and one simplex search moves a
-simplex per series.  Model, likelihood and stopping rule are those of
-``operators/sarima.py``, which fits a single series.
+compute it.  Here every step works on all series of a batch together, and one
+simplex search moves a simplex per series.  Model, likelihood and stopping rule
+are those of ``operators/sarima.py``, which fits a single series.
+
+The search needs only the likelihood's value.  With a diffuse start that is the
+exact likelihood of the moving average that the autoregression leaves, which a
+few recursions over time give (see ``Shocks``); the Kalman filter runs once, for
+the state from which forecasts start.
 """
 
 from __future__ import annotations
@@ -23,7 +27,11 @@ SEASON = 7
 # Elements of the state: the expanded lag polynomials reach back a season and a day.
 STATE = SEASON + 2
 FAILED = 1e300
-BATCH = 256
+BATCH = 512
+# Steps of the conditional search that finds where the exact one starts.
+STARTING_STEPS = 200
+# Size of a simplex whose points are one.
+COLLAPSED = 1e-9
 
 
 def polynomials(params: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,26 +60,6 @@ class Changes:
             row[:len(w)] = w
         return cls(values, lengths)
 
-    def pick(self, rows: np.ndarray) -> Changes:
-        """The series of some ascending rows."""
-        return self if len(rows) == len(self.lengths) else Changes(self.values[rows], self.lengths[rows])
-
-    def conditional(self, params: np.ndarray) -> np.ndarray:
-        """Log of the mean squared residual times their number, with shocks before the start at zero."""
-        ar, ma = polynomials(params)
-        x = sum(ar[:, j, None] * np.pad(self.values, ((0, 0), (j, 0)))[:, :self.values.shape[1]] for j in (0, 1, SEASON, SEASON + 1))
-        e = np.zeros_like(x)
-        first = SEASON + 1
-        for t in range(first, x.shape[1]):
-            m = self.running[t]
-            v = x[:m, t].copy()
-            for j in (1, SEASON, SEASON + 1):
-                v -= ma[:m, j] * e[:m, t - j]
-            e[:m, t] = v
-        squares, n = (e * e).sum(1), self.lengths - first
-        fine = np.isfinite(squares) & (squares > 0)
-        return np.where(fine, n * np.log(np.where(fine, squares, 1) / n), FAILED)
-
     def filtered(self, params: np.ndarray, diffuse: float = 1e6) -> tuple[np.ndarray, np.ndarray]:
         """Negative concentrated log-likelihood of each series, and the expected state after its last value."""
         ar, load = polynomials(params)
@@ -110,6 +98,88 @@ class Changes:
         return np.where(fine, value, FAILED), state
 
 
+class Shocks:
+    """Likelihoods of differenced series from their shocks; a column per series, all ending on the last row."""
+
+    def __init__(self, values: np.ndarray, lengths: np.ndarray):
+        self.values, self.lengths = values, lengths
+
+    @classmethod
+    def of(cls, changes: Changes, rows: np.ndarray) -> Shocks:
+        lengths = changes.lengths[rows]
+        values = np.zeros((SEASON + 1 + lengths.max(initial=0), len(rows)))
+        for i, (row, n) in enumerate(zip(rows, lengths)):
+            values[len(values) - n:, i] = changes.values[row, :n]
+        return cls(values, lengths)
+
+    def pick(self, rows: np.ndarray) -> Shocks:
+        """The series of some ascending columns."""
+        return self if len(rows) == len(self.lengths) else Shocks(self.values.take(rows, 1), self.lengths[rows])
+
+    def moving_average(self, params: np.ndarray, skipped: int) -> np.ndarray:
+        """What the autoregression leaves of each series; zero up to its first ``skipped`` values."""
+        phi, _, sphi, _ = params.T
+        w, back = self.values, SEASON + 1
+        x = w[back:] - phi * w[back - 1:-1]
+        x -= sphi * (w[1:-SEASON] - phi * w[:-back])
+        first = len(x) - self.lengths + skipped
+        shared = first.max(initial=0)
+        x[:shared][np.arange(shared)[:, None] < first] = 0
+        return x
+
+    def conditional(self, params: np.ndarray) -> np.ndarray:
+        """Log of the mean squared residual times their number, with shocks before the start at zero."""
+        e = undo_moving_average(self.moving_average(params, SEASON + 1), params[:, 1], params[:, 3])
+        squares, n = np.einsum("ti,ti->i", e, e), self.lengths - SEASON - 1
+        fine = np.isfinite(squares) & (squares > 0)
+        return np.where(fine, n * np.log(np.where(fine, squares, 1) / n), FAILED)
+
+    def exact(self, params: np.ndarray) -> np.ndarray:
+        """Negative concentrated log-likelihood of each series, given its first ``STATE`` values.
+
+        The shocks before these values end are unknown.  They act like free
+        values in the ``SEASON + 1`` places before the moving average starts,
+        so least squares over the responses to such values leaves the shocks'
+        squares, and the determinant of its matrix completes the likelihood.
+        """
+        count, free, n = len(params), SEASON + 1, self.lengths - STATE
+        # A moving average has the same likelihood with the inverse coefficient, whose recursion doesn't grow.
+        theta, stheta = (np.where(np.abs(c) > 1, 1 / np.where(c == 0, 1, c), c) for c in (params[:, 1], params[:, 3]))
+        x = self.moving_average(params, STATE)
+        both = np.zeros((len(x), 2, count))
+        both[:, 0] = x
+        both[len(x) - n - free, 1, np.arange(count)] = 1
+        both = undo_moving_average(both, theta, stheta)
+        e, response = both[:, 0], both[:, 1]
+        products, matrix = np.empty((count, free)), np.empty((count, free, free))
+        for i in range(free):
+            late = response[:len(x) - i]
+            products[:, i] = np.einsum("ti,ti->i", e[i:], late)
+            matrix[:, 0, i] = matrix[:, i, 0] = np.einsum("ti,ti->i", response[i:], late)
+        ends = response[:-free - 1:-1].T
+        for i in range(1, free):  # responses one step later lose their last value
+            matrix[:, i, 1:] = matrix[:, i - 1, :-1] - ends[:, i - 1, None] * ends[:, :-1]
+        squares = np.einsum("ti,ti->i", e, e)
+        fine = np.isfinite(squares) & np.isfinite(matrix).all((1, 2)) & (n > 0)
+        matrix[~fine], products[~fine] = np.eye(free), 0
+        squares = squares - (products * np.linalg.solve(matrix, products[:, :, None])[:, :, 0]).sum(1)
+        sign, log_size = np.linalg.slogdet(matrix)
+        fine &= (squares > 0) & (sign > 0)
+        value = 0.5 * (n * (np.log(2 * np.pi * np.where(fine, squares, 1) / np.maximum(n, 1)) + 1) + log_size)
+        return np.where(fine, value, FAILED)
+
+
+def undo_moving_average(x: np.ndarray, theta: np.ndarray, stheta: np.ndarray) -> np.ndarray:
+    """Shocks behind ``x`` (time first, series last), all zero before it starts; works in place."""
+    for t in range(SEASON, len(x), SEASON):
+        x[t:t + SEASON] -= stheta * x[t - SEASON:t][:len(x) - t]
+    step = np.empty_like(x[0])
+    for before, now in zip(x[:-1], x[1:]):
+        np.multiply(before, theta, out=step)
+        np.subtract(now, step, out=now)
+    return x
+
+
 def search(objective: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, step: float, tol: float = 1e-10, max_iter: int = 5000) -> tuple[np.ndarray, np.ndarray]:
     """Nelder-Mead search for every row of ``start``; ``objective`` takes row numbers and points.
 
@@ -123,7 +193,9 @@ def search(objective: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.
     for _ in range(max_iter):
         order = np.argsort(values[left], 1)
         simplex[left], values[left] = np.take_along_axis(simplex[left], order[:, :, None], 1), np.take_along_axis(values[left], order, 1)
-        left = left[np.abs(values[left, -1] - values[left, 0]) > tol * (np.abs(values[left, 0]) + tol)]
+        apart = np.abs(values[left, -1] - values[left, 0]) > tol * (np.abs(values[left, 0]) + tol)
+        # Once a simplex is a point, only rounding keeps its values apart.
+        left = left[apart & (np.abs(simplex[left] - simplex[left, :1]).max((1, 2)) > COLLAPSED)]
         if not len(left):
             break
         best, second, last = values[left, 0], values[left, -2], values[left, -1]
@@ -160,10 +232,11 @@ def fit_and_forecast(series: Sequence[np.ndarray], steps: Sequence[int], exact:
     flat = np.array([np.allclose(w[:n], w[0]) if n else True for w, n in zip(changes.values, changes.lengths)])
     rows = np.flatnonzero((changes.lengths >= 2 * SEASON + 3) & ~flat)
     if len(rows):
-        own = changes.pick(rows)
-        params[rows], ended[rows] = search(lambda at, x: own.pick(at).conditional(x), params[rows], 0.1)
+        own = Shocks.of(changes, rows)
+        # Beyond invertible coefficients this search can creep on for thousands of steps; a start for the exact one needn't end.
+        params[rows], ended[rows] = search(lambda at, x: own.pick(at).conditional(x), params[rows], 0.1, max_iter=STARTING_STEPS if exact else 5000)
         if exact:
-            params[rows], ended[rows] = search(lambda at, x: own.pick(at).filtered(x)[0], params[rows], 0.05)
+            params[rows], ended[rows] = search(lambda at, x: own.pick(at).exact(x), params[rows], 0.05)
     _, state = changes.filtered(params)
     ar, _ = polynomials(params)
     result: list[np.ndarray] = [np.zeros(0)] * len(series)
