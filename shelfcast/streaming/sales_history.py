@@ -16,7 +16,7 @@ from shelfcast.plans.cleaning import CLEAN_TRAIN_SQL
 from shelfcast.session import scratch_path
 from shelfcast.sources.tables import require_tables, table_path
 from shelfcast.sources.warehouse import publish_version, read_version
-from shelfcast.streaming.daily_total import clean_sales_stream
+from shelfcast.streaming.daily_total import clean_sales_stream, start_with_state_on_disk
 
 CELL = ("date", "store_nbr", "family")
 TABLE = "sales_history"
@@ -30,13 +30,12 @@ def valid_sales(reports: DataFrame) -> DataFrame:
 
 def refresh_sales_history(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None) -> None:
     """Takes in every file that is new in ``source`` since the last refresh of ``store``; a stopped refresh goes on where it was."""
-    query = (
-        valid_sales(clean_sales_stream(spark, source, max_files_per_trigger))
+    query = start_with_state_on_disk(
+        spark, valid_sales(clean_sales_stream(spark, source, max_files_per_trigger))
         .writeStream.outputMode("complete")
         .foreachBatch(lambda batch, number: publish_version(batch, store, TABLE, number))
         .option("checkpointLocation", f"{store}/progress")
         .trigger(availableNow=True)
-        .start()
     )
     query.awaitTermination()
 

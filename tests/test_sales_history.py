@@ -6,6 +6,7 @@ from datetime import date
 
 from shelfcast.sources.tables import RAW_SCHEMAS
 from shelfcast.sources.warehouse import publish_version, read_version
+from shelfcast.streaming.daily_total import daily_total_stream, start_with_state_on_disk
 from shelfcast.streaming.sales_history import TABLE, refresh_sales_history
 
 DAY = date(2022, 1, 1)
@@ -37,3 +38,20 @@ def test_publishing_a_version_again_keeps_the_opened_copy(spark, tmp_path):
     opened = read_version(spark, store, "t")
     publish_version(rows, store, "t", 0)
     assert opened.count() == read_version(spark, store, "t").count() == 5
+
+
+def test_stream_state_lies_on_disk_whatever_the_session_uses(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before, in_memory = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.range(20).selectExpr("id", "DATE'2022-01-01' AS date", "1L AS store_nbr", "'A' AS family", "1D AS sales", "0 AS onpromotion").write.parquet(f"{tmp_path}/sales")
+    spark.conf.set(key, in_memory)
+    try:
+        writer = daily_total_stream(spark, f"{tmp_path}/sales").writeStream.outputMode("complete").format("memory").queryName("state_on_disk")
+        query = start_with_state_on_disk(spark, writer.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True))
+        query.awaitTermination()
+        assert spark.conf.get(key) == in_memory
+    finally:
+        spark.conf.set(key, before)
+    states = query.recentProgress[0]["stateOperators"]
+    assert len(states) == 2 and all(any(m.startswith("rocksdb") for m in s["customMetrics"]) for s in states)
+    assert spark.table("state_on_disk").first().sales == 20
