@@ -32,6 +32,12 @@ def test_refreshes_replace_restated_sales_and_leave_opened_versions_alone(spark,
     assert sorted(map(tuple, read_version(spark, store, TABLE).collect())) == after
 
 
+def test_the_stream_keeps_no_state(spark, tmp_path):
+    spark.createDataFrame([(1, DAY, 1, "A", 5.0, 1)], RAW_SCHEMAS["train"]).write.parquet(f"{tmp_path}/in")
+    refresh_sales_history(spark, f"{tmp_path}/in", f"{tmp_path}/store")
+    assert (tmp_path / "store/progress/commits").exists() and not (tmp_path / "store/progress/state").exists()
+
+
 def test_publishing_a_version_again_keeps_the_opened_copy(spark, tmp_path):
     store, rows = str(tmp_path), spark.range(5)
     publish_version(rows, store, "t", 0)
