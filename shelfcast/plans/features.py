@@ -8,10 +8,11 @@ holiday flag and the oil price, then adds lags and trailing means within each
 and the oil price a standard-scaled copy.
 
 Scale notes: store, holiday and oil sides are bounded by the store count or
-the calendar and are broadcast after a size check; the series windows shuffle
-the fact table once, hashed on (store_nbr, family), which spreads a hot family
-over all stores.  The warm-up table is written to the checkpoint folder before
-the codes and scaler are fitted, so fitting and applying re-read it instead of
+the calendar and are broadcast after a size check.  The fact table is shuffled
+once, hashed on (store_nbr, family), which spreads a hot family over all
+stores: both removing repeats and the series windows find their rows together
+then.  The warm-up table is written to the checkpoint folder before the codes
+and scaler are fitted, so fitting and applying re-read it instead of
 recomputing the windows.
 """
 
@@ -40,7 +41,7 @@ from shelfcast.plans.cleaning import (
     clean_train,
 )
 from shelfcast.plans.exploration import EFFECTIVE_HOLIDAYS_SQL, effective_holidays
-from shelfcast.session import cut_lineage
+from shelfcast.session import cut_lineage, store_columns
 from shelfcast.sources.tables import read_raw
 
 SERIES_KEYS = ("store_nbr", "family")
@@ -71,6 +72,21 @@ TEST_FEATURE_ORDER = (
 )
 
 
+def keyed_rows(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("store_nbr").isNotNull() & F.col("family").isNotNull())
+
+
+def clean_series(raw: DataFrame, columns: tuple[str, ...] = TRAIN_COLUMNS, max_series_rows: int = MAX_SERIES_ROWS) -> tuple[DataFrame, bool]:
+    """Clean sales rows for windows over series, and whether every series fits into one task.
+
+    If so, rows are dealt by series before repeats are removed, and the windows
+    need no shuffle of their own.  Otherwise rows stay spread.
+    """
+    longest = keyed_rows(raw).groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    short = (longest or 0) <= max_series_rows
+    return clean_train(raw.repartition(*SERIES_KEYS) if short else raw, columns), short
+
+
 @dataclass
 class CleanInputs:
     """Cleaned tables the feature jobs read."""
@@ -83,6 +99,8 @@ class CleanInputs:
     # Cheap stand-in for the sales rows when measuring series lengths (the raw
     # table avoids recomputing the de-duplication); ``train`` when absent.
     series_probe: DataFrame | None = None
+    # Whether every series is known to fit into one task.
+    short_series: bool = False
     # Rows whose dates are exactly the dates of ``train``, without its
     # de-duplication shuffle (removing repeats never removes a date).
     train_dates: DataFrame | None = None
@@ -90,10 +108,12 @@ class CleanInputs:
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "CleanInputs":
         raw_train = read_raw(spark, root, "train")
+        train, short = clean_series(raw_train)
         return cls(
-            series_probe=raw_train.where(F.col("store_nbr").isNotNull() & F.col("family").isNotNull()),
+            series_probe=keyed_rows(raw_train),
+            short_series=short,
             train_dates=drop_null_rows(raw_train.select(*TRAIN_COLUMNS)).select("date"),
-            train=clean_train(raw_train),
+            train=train,
             test=clean_test(read_raw(spark, root, "test")),
             stores=clean_stores(read_raw(spark, root, "stores")),
             oil=clean_oil(read_raw(spark, root, "oil")),
@@ -120,10 +140,17 @@ def attach_context(rows: DataFrame, stores: DataFrame, holidays: DataFrame, oil:
     ``dates`` may supply a cheaper frame with the same set of dates as ``rows``
     for the oil lookup.
     """
-    with_store = join_small(rows, stores.select("store_nbr", *STORE_COLUMNS), on="store_nbr", how="left")
-    with_cal = add_calendar_features(with_store)
-    with_hol = flag_membership(with_cal, effective_holidays(holidays), "date", "is_holiday")
-    return join_small(with_hol, oil_lookup(rows if dates is None else dates, oil), on="date", how="left")
+    return attach_days(attach_stores(rows, stores), holidays, oil, rows if dates is None else dates)
+
+
+def attach_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    return join_small(rows, stores.select("store_nbr", *STORE_COLUMNS), on="store_nbr", how="left")
+
+
+def attach_days(rows: DataFrame, holidays: DataFrame, oil: DataFrame, dates: DataFrame) -> DataFrame:
+    """What follows from a row's date; never changes the number of rows."""
+    with_hol = flag_membership(add_calendar_features(rows), effective_holidays(holidays), "date", "is_holiday")
+    return join_small(with_hol, oil_lookup(dates, oil), on="date", how="left")
 
 
 def joined_sales_rows(inputs: CleanInputs) -> DataFrame:
@@ -140,13 +167,16 @@ def history_rows(inputs: CleanInputs, max_series_rows: int | None = MAX_SERIES_R
     """Joined sales rows with lags and trailing means, warm-up rows removed.
 
     Series longer than ``max_series_rows`` are split into bounded chunks (see
-    ``add_history_features``); the result is the same either way.
+    ``add_history_features``); the result is the same either way.  Columns that
+    follow from the date come last, so the windows sort narrow rows.
     """
-    joined = joined_sales_rows(inputs)
+    if inputs.short_series and max_series_rows == MAX_SERIES_ROWS:
+        max_series_rows = None
     probe = inputs.series_probe if inputs.series_probe is not None else inputs.train
-    hist = add_history_features(joined, SERIES_KEYS, series_order(), "sales", LAGS, WINDOWS,
+    hist = add_history_features(attach_stores(inputs.train, inputs.stores), SERIES_KEYS, series_order(), "sales", LAGS, WINDOWS,
                                 max_series_rows=max_series_rows, size_probe=probe)
-    return hist.dropna(subset=list(HISTORY_COLUMNS))
+    return attach_days(hist.dropna(subset=list(HISTORY_COLUMNS)), inputs.holidays, inputs.oil,
+                       inputs.train if inputs.train_dates is None else inputs.train_dates)
 
 
 def feature_cutoff(inputs: CleanInputs, days: int) -> Column:
@@ -192,7 +222,7 @@ def build_features(inputs: CleanInputs, materialize: bool = True) -> FeatureSet:
     """
     hist = history_rows(inputs)
     if materialize:
-        hist = cut_lineage(hist)
+        hist = store_columns(hist, "features")
     test = test_context_rows(inputs)
     codes = fit_label_codes([hist, test], CODED_COLUMNS)
     scaler = fit_scaler(hist, "oil_price")
@@ -243,9 +273,9 @@ def calendar_features_at(spark: SparkSession, root: str) -> DataFrame:
 def _series_history(spark: SparkSession, root: str, lags=LAGS, windows=WINDOWS) -> DataFrame:
     """History columns over clean sales rows only, with long series split into chunks."""
     raw = read_raw(spark, root, "train")
-    train = clean_train(raw).select("id", *SERIES_KEYS, "date", "sales")
-    return add_history_features(train, SERIES_KEYS, SERIES_ORDER, "sales", lags, windows,
-                                max_series_rows=MAX_SERIES_ROWS, size_probe=raw)
+    train, short = clean_series(raw)
+    return add_history_features(train.select("id", *SERIES_KEYS, "date", "sales"), SERIES_KEYS, SERIES_ORDER, "sales", lags, windows,
+                                max_series_rows=None if short else MAX_SERIES_ROWS, size_probe=raw)
 
 
 def lag_features_at(spark: SparkSession, root: str) -> DataFrame:
