@@ -19,6 +19,7 @@ from shelfcast.operators.windows import step_index
 from shelfcast.plans.cleaning import CLEAN_TRAIN_SQL
 from shelfcast.plans.exploration import DAILY_TOTAL_SQL, daily_total
 from shelfcast.plans.features import FEATURE_ROWS_SQL, CleanInputs, build_features, feature_cutoff, history_rows
+from shelfcast.session import store_columns
 
 VALIDATION_DAYS = 30
 ROW_LEVEL = "row (store x family)"
@@ -96,8 +97,9 @@ def time_split_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_day_split_at(spark: SparkSession, root: str) -> DataFrame:
-    feats = history_rows(CleanInputs.read(spark, root))
-    return last_day_split(feats.select("id", "date")).select("id", "date", "side")
+    # Stored, because the split looks at the rows several times.
+    days = store_columns(history_rows(CleanInputs.read(spark, root)).select("id", "date"), "feature-days")
+    return last_day_split(days).select("id", "date", "side")
 
 
 def naive_forecast_score_at(spark: SparkSession, root: str) -> DataFrame:
