@@ -197,7 +197,9 @@ SELECT CASE WHEN date <= {_CUTOFF_SQL} THEN 'fit' ELSE 'validation' END AS scope
 
 
 def baseline_comparison_at(spark: SparkSession, root: str) -> DataFrame:
-    """Naive and moving-average scores side by side, from one lazy plan."""
+    """Naive and moving-average scores side by side; the validation rows are stored, so both take one pass over the history."""
     _, feats, cut = _rows(spark, root)
-    return naive_score(feats, cutoff=cut).unionByName(moving_average_score(feats, cutoff=cut)) \
+    held = validation_rows(feats, cutoff=cut).select("date", "sales", "sales_lag_7", "sales_roll_mean_28", cut.alias("cutoff"))
+    held, cut = store_columns(held, "validation-rows"), F.col("cutoff")
+    return naive_score(held, cutoff=cut).unionByName(moving_average_score(held, cutoff=cut)) \
         .select("model", "level", "rmsle", "rows")

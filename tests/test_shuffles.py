@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.plans import features
+from shelfcast.plans import baselines, features
 from shelfcast.sources.tables import read_raw
 
 
@@ -27,3 +27,8 @@ def test_rows_of_long_series_stay_spread(spark, root):
     spread, fits = features.clean_series(raw, max_series_rows=3)
     assert short and not fits
     assert sorted(map(tuple, together.collect())) == sorted(map(tuple, spread.collect()))
+
+
+def test_rows_that_are_looked_at_several_times_are_stored(spark, root):
+    for result in (baselines.last_day_split_at(spark, root), baselines.baseline_comparison_at(spark, root), features.feature_table_build_at(spark, root)):
+        assert "Window" not in plan(result) and "FileScan parquet" in plan(result)
