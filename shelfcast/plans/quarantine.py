@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
+from shelfcast.operators.joins import join_small
 from shelfcast.plans.cleaning import TEST_COLUMNS, TRAIN_COLUMNS
 from shelfcast.session import scratch_path
 from shelfcast.sources.tables import read_raw
@@ -19,19 +20,18 @@ def problems(raw: DataFrame, stores: DataFrame, day: Column) -> DataFrame:
 
     ``day`` reads the row's date; text that it can't read is a problem too.
     """
-    rows = raw.dropDuplicates(["id"]).withColumn("__day", day)
     missing = F.lit(False)
     for c in raw.columns:
         missing |= F.col(f"`{c}`").isNull()
-    found = [rows.where(missing).withColumn("problem", F.lit("missing value")),
-             rows.where(F.col("date").isNotNull() & F.col("__day").isNull()).withColumn("problem", F.lit("unreadable date")),
-             rows.join(stores.select("store_nbr"), "store_nbr", "left_anti").withColumn("problem", F.lit("unknown store"))]
-    repeated = rows.groupBy(*CELL).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")  # null dates and families never join
-    found.append(rows.join(repeated, list(CELL), "left_semi").withColumn("problem", F.lit("repeated cell")))
-    result = found[0]
-    for other in found[1:]:
-        result = result.unionByName(other)
-    return result.drop("__day")
+    # Copies share their id, so a cell repeats if it has two; null dates and families never join.
+    cells = raw.select("id", day.alias("__day"), "store_nbr", "family").groupBy(*CELL).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    repeated = cells.where("first != last").select(*CELL, F.lit(True).alias("__repeated"))
+    known = stores.select("store_nbr").distinct().withColumn("__known", F.lit(True))
+    rows = join_small(join_small(raw.dropDuplicates(["id"]).withColumn("__day", day), known, "store_nbr"), repeated, list(CELL))
+    found = {"missing value": missing, "unreadable date": F.col("date").isNotNull() & F.col("__day").isNull(),
+             "unknown store": F.col("__known").isNull(), "repeated cell": F.col("__repeated").isNotNull()}
+    named = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in found.items()]))
+    return rows.select(*[F.col(f"`{c}`") for c in raw.columns], F.explode(named).alias("problem"))
 
 
 def quarantine(spark: SparkSession, root: str, store: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.plans import baselines, features
+from shelfcast.functions.dates import parse_iso_date
+from shelfcast.plans import baselines, features, quarantine
 from shelfcast.sources.tables import read_raw
 
 
@@ -32,3 +34,10 @@ def test_rows_of_long_series_stay_spread(spark, root):
 def test_rows_that_are_looked_at_several_times_are_stored(spark, root):
     for result in (baselines.last_day_split_at(spark, root), baselines.baseline_comparison_at(spark, root), features.feature_table_build_at(spark, root)):
         assert "Window" not in plan(result) and "FileScan parquet" in plan(result)
+
+
+def test_problems_are_found_in_one_pass(spark, root):
+    stores = read_raw(spark, root, "stores")
+    for name, day in (("train", F.col("date")), ("test", parse_iso_date("date"))):
+        found = quarantine.problems(read_raw(spark, root, name), stores, day)
+        assert plan(found).count("Union") == 0 and found.columns[-1] == "problem"
