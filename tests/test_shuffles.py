@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
-from shelfcast.plans import baselines, features, quarantine
+from shelfcast.plans import arima, baselines, features, quarantine
 from shelfcast.sources.tables import read_raw
 
 
@@ -31,6 +31,10 @@ def test_rows_of_long_series_stay_spread(spark, root):
     assert sorted(map(tuple, together.collect())) == sorted(map(tuple, spread.collect()))
 
 
+def test_autocorrelations_share_the_shuffle_of_their_series(spark, root):
+    assert plan(arima.series_autocorrelation_at(spark, root)).split("InMemoryRelation")[0].count("Exchange hashpartitioning(") <= 1
+
+
 def test_rows_that_are_looked_at_several_times_are_stored(spark, root):
     for result in (baselines.last_day_split_at(spark, root), baselines.baseline_comparison_at(spark, root), features.feature_table_build_at(spark, root)):
         assert "Window" not in plan(result) and "FileScan parquet" in plan(result)
