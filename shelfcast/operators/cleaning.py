@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,19 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from shelfcast.functions.text import strip_whitespace
 
+# Sales rows that a task can compare and sort in memory.
+TASK_ROWS = 1_000_000
+
+
+def deal_rows(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt by ``keys`` into shares that fit into a task's memory.
+
+    Left to itself, adaptive execution merges shares until there is one per
+    core, and large ones then spill in every step that follows.
+    """
+    tasks = math.ceil(rows / TASK_ROWS)
+    return df.repartition(tasks, *keys) if tasks > df.sparkSession.sparkContext.defaultParallelism else df.repartition(*keys)
+
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """Keep one copy of rows equal in every column (null equals null).

@@ -27,7 +27,7 @@ from shelfcast.functions.dates import CALENDAR_COLUMNS, add_calendar_features
 from shelfcast.operators.encoding import apply_label_codes, apply_scaler, fit_label_codes, fit_scaler
 from shelfcast.operators.joins import flag_membership, join_small
 from shelfcast.operators.windows import add_history_features, forward_fill, history_feature_names
-from shelfcast.operators.cleaning import drop_null_rows
+from shelfcast.operators.cleaning import deal_rows, drop_null_rows
 from shelfcast.plans.cleaning import (
     TRAIN_COLUMNS,
     CLEAN_OIL_SQL,
@@ -82,9 +82,10 @@ def clean_series(raw: DataFrame, columns: tuple[str, ...] = TRAIN_COLUMNS, max_s
     If so, rows are dealt by series before repeats are removed, and the windows
     need no shuffle of their own.  Otherwise rows stay spread.
     """
-    longest = keyed_rows(raw).groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    short = (longest or 0) <= max_series_rows
-    return clean_train(raw.repartition(*SERIES_KEYS) if short else raw, columns), short
+    series = keyed_rows(raw).groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    longest, rows = series.agg(F.coalesce(F.max("n"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    short = longest <= max_series_rows
+    return clean_train(deal_rows(raw, rows, *SERIES_KEYS) if short else raw, columns), short
 
 
 @dataclass

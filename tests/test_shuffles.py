@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
+from shelfcast.operators import cleaning
 from shelfcast.plans import arima, baselines, features, quarantine
 from shelfcast.sources.tables import read_raw
 
@@ -31,6 +32,12 @@ def test_rows_of_long_series_stay_spread(spark, root):
     assert sorted(map(tuple, together.collect())) == sorted(map(tuple, spread.collect()))
 
 
+def test_long_histories_are_dealt_into_shares_that_fit_into_memory(spark, root, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 500)
+    found = plan(features.history_features_at(spark, root))
+    assert found.count("REPARTITION_BY_NUM") == found.count("Exchange hashpartitioning(") == 1
+
+
 def test_autocorrelations_share_the_shuffle_of_their_series(spark, root):
     assert plan(arima.series_autocorrelation_at(spark, root)).split("InMemoryRelation")[0].count("Exchange hashpartitioning(") <= 1
 
