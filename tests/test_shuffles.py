@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
 from shelfcast.operators import cleaning
-from shelfcast.plans import arima, baselines, features, quarantine
+from shelfcast.plans import arima, baselines, features, job, quarantine
 from shelfcast.sources.tables import read_raw
 
 
@@ -38,6 +38,12 @@ def test_long_histories_are_dealt_into_shares_that_fit_into_memory(spark, root,
     assert found.count("REPARTITION_BY_NUM") == found.count("Exchange hashpartitioning(") == 1
 
 
+def test_loading_cleans_long_histories_in_shares_that_fit_into_memory(spark, root, monkeypatch, tmp_path):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 500)
+    found = job.load_clean_store(spark, root, str(tmp_path), names=("train",)).first()
+    assert len(spark.read.parquet(f"{tmp_path}/train").inputFiles()) >= found.rows_read / 500
+
+
 def test_autocorrelations_share_the_shuffle_of_their_series(spark, root):
     assert plan(arima.series_autocorrelation_at(spark, root)).split("InMemoryRelation")[0].count("Exchange hashpartitioning(") <= 1
 
